@@ -167,3 +167,27 @@ def latest_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_business_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.approx_business_count(sales_table(spark, data_dir))
 
+
+
+def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated (date, label) keys of the published table, exact comparison, before pivots."""
+    from monthwise.operators.checks import duplicate_keys
+
+    return duplicate_keys(sales_table(spark, data_dir), ["sales_date", "kind_of_business"])
+
+
+def require_unique_series_dates(spark: SparkSession, data_dir: str) -> int:
+    """Total surplus of repeated (date, label) keys; fails when above zero."""
+    from monthwise.operators.checks import CheckFailed, total_surplus
+
+    surplus = total_surplus(duplicate_key_check(spark, data_dir))
+    if surplus > 0:
+        raise CheckFailed(f"{surplus} surplus rows share a (date, label) key")
+    return surplus
+
+
+def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the published table breaking each column rule and the unique key."""
+    from monthwise.operators.checks import constraint_violations
+
+    return constraint_violations(sales_table(spark, data_dir))

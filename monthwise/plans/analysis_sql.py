@@ -261,3 +261,24 @@ WHERE year = (SELECT max(year) FROM monthly_retail_sales)
 GROUP BY year, month, month_name
 ORDER BY month
 """
+
+DUPLICATE_KEY_CHECK_SQL = """
+SELECT sales_date, kind_of_business, count(*) AS copies, count(*) - 1 AS surplus
+FROM monthly_retail_sales GROUP BY sales_date, kind_of_business HAVING count(*) > 1
+"""
+
+CONSTRAINT_CHECK_SQL = f"""
+WITH k AS (SELECT count(*) AS n FROM monthly_retail_sales
+           GROUP BY sales_date, naics_code, {_key('kind_of_business')})
+SELECT 'sales_date_not_null' AS rule, count(*) FILTER (WHERE sales_date IS NULL) AS violations FROM monthly_retail_sales
+UNION ALL SELECT 'year_range', count(*) FILTER (WHERE year IS NULL OR year NOT BETWEEN 0 AND 65535) FROM monthly_retail_sales
+UNION ALL SELECT 'month_range', count(*) FILTER (WHERE month IS NULL OR month NOT BETWEEN 1 AND 12) FROM monthly_retail_sales
+UNION ALL SELECT 'month_name_width', count(*) FILTER (WHERE month_name IS NULL OR length(month_name) > 3)
+          FROM monthly_retail_sales
+UNION ALL SELECT 'naics_code_width', count(*) FILTER (WHERE length(naics_code) > 30) FROM monthly_retail_sales
+UNION ALL SELECT 'label_width', count(*) FILTER (WHERE kind_of_business IS NULL
+          OR regexp_replace(kind_of_business, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') = '' OR length(kind_of_business) > 255)
+          FROM monthly_retail_sales
+UNION ALL SELECT 'sales_range', count(*) FILTER (WHERE abs(sales) >= 10000000000000000) FROM monthly_retail_sales
+UNION ALL SELECT 'unique_key', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM k
+"""
