@@ -36,8 +36,23 @@ MISSING_TOKENS = (
     "null",
 )
 
-# Label comparison ignores letter case and accents.
-LABEL_COLLATION = "UNICODE_CI_AI"
+
+def _accent_folding() -> tuple[str, str]:
+    """Letters of the Latin-1 Supplement and Latin Extended-A/B blocks whose canonical
+    decomposition starts with an ASCII letter, paired with that letter (é -> e, Ñ -> N)."""
+    accented, plain = [], []
+    for code in range(0x00C0, 0x0250):
+        ch = chr(code)
+        base = unicodedata.normalize("NFKD", ch)[:1]
+        if ch.isalpha() and base != ch and base.isascii() and base.isalpha():
+            accented.append(ch)
+            plain.append(base)
+    return "".join(accented), "".join(plain)
+
+
+ACCENTED_LETTERS, PLAIN_LETTERS = _accent_folding()
+# Letters that fold to two letters when accents and case are ignored.
+LIGATURES = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"), ("ø", "o"), ("đ", "d"), ("ł", "l"))
 
 # Java regex: with (?U), \s covers every Unicode white-space character, tabs and no-break
 # spaces included, which plain \s and trim() miss.
@@ -97,8 +112,13 @@ def code_normalize(value: str | Column, is_numeric: str | Column) -> Column:
 
 
 def label_key(c: str | Column) -> Column:
-    """The label under case- and accent-insensitive comparison, usable in joins and grouping."""
-    return F.collate(col_of(c), LABEL_COLLATION)
+    """The label's comparison key: lower case with accents folded, so labels equal ignoring
+    case and accents get the same key. A plain string, so grouping and joins on it stay
+    hash-based and code-generated."""
+    key = F.translate(F.lower(col_of(c)), ACCENTED_LETTERS, PLAIN_LETTERS)
+    for letter, folded in LIGATURES:
+        key = F.replace(key, F.lit(letter), F.lit(folded))
+    return key
 
 
 def label_column_name(label: str) -> str:

@@ -60,12 +60,11 @@ def blank_labels(df: DataFrame, label: str = "kind_of_business") -> DataFrame:
 
 def missing_series(groups: DataFrame, sales: DataFrame) -> DataFrame:
     """Requested labels with no non-NULL sales at all, labels compared ignoring case and
-    accents. ``groups`` is the small selection table; it is joined by broadcast after its
-    size is checked."""
-    from monthwise.operators.ordering import broadcast_if_small
-
+    accents. ``groups`` is the small selection table; adaptive execution broadcasts it
+    once measured small."""
+    
     wanted = groups.select("group_name", "kind_of_business")
-    keys = broadcast_if_small(wanted.select(label_key("kind_of_business").alias("k")).distinct())
+    keys = wanted.select(label_key("kind_of_business").alias("k")).distinct()
     found = (
         sales.filter(F.col("sales").isNotNull())
         .select(label_key("kind_of_business").alias("k"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from monthwise.functions.calendar import month_abbreviation, month_name, month_number, period_date
 from monthwise.functions.numbers import amount, amount_out_of_range, strict_year
 from monthwise.functions.text import is_blank, missing_to_null, strip
-from monthwise.operators.ordering import broadcast_if_small
 
 LINE = ["source_file", "file_time", "line_no"]
 BATCH = ["source_file", "file_time"]
@@ -129,9 +128,9 @@ def batch_audit(typed: DataFrame) -> DataFrame:
 
 
 def accepted_lines(typed: DataFrame, audit: DataFrame) -> DataFrame:
-    """Typed lines of accepted batches. The audit has one row per file version, so it is
-    broadcast after a size check."""
-    ok = broadcast_if_small(audit.filter("accepted").select(*BATCH))
+    """Typed lines of accepted batches. The audit has one row per file version; adaptive
+    execution broadcasts it once measured small, else this is a shuffle join."""
+    ok = audit.filter("accepted").select(*BATCH)
     return typed.join(ok, BATCH, "left_semi")
 
 

@@ -1,4 +1,4 @@
-"""Global row numbering and guarded broadcasting."""
+"""Global row numbering without a single-partition window."""
 
 from __future__ import annotations
 
@@ -9,15 +9,6 @@ from pyspark.sql import functions as F
 
 from monthwise.sources.tables import work_root
 
-# Rows under which a side of a join is broadcast; larger sides take a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``limit`` rows."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
     """Add a consecutive 1-based number in the given order, without a single-partition window.

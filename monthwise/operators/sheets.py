@@ -10,9 +10,10 @@ the section that is kept and the next ``ADJUSTED(2)`` marker closes it; column 0
 industry code. Every labelled row strictly inside the section is a business and yields
 twelve monthly rows.
 
-Everything here is grouped by sheet or row with partial aggregation, and only the small
-per-sheet tables (markers, month columns) are broadcast, after a size check, so one
-oversized sheet does not land in a single task.
+Everything here is grouped by sheet or row with partial aggregation. The per-sheet tables
+(markers, month columns, rejected workbooks) are small, and adaptive execution turns their
+joins into broadcast joins once it has measured them; an oversized sheet is never gathered
+into one task, only its individual rows are.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 from monthwise.functions.calendar import MONTH_ABBREVIATIONS, MONTH_HEADER_PATTERN
 from monthwise.functions.numbers import amount
 from monthwise.functions.text import code_normalize, marker_normalize, strip
-from monthwise.operators.ordering import broadcast_if_small
 
 SHEET = ["workbook", "sheet"]
 ROW = ["workbook", "sheet", "row_idx"]
@@ -126,7 +126,7 @@ def month_columns(cells: DataFrame) -> DataFrame:
 def section_cells(cells: DataFrame, markers: DataFrame | None = None) -> DataFrame:
     """Cells strictly between each year sheet's start and stop markers."""
     markers = marker_rows(cells) if markers is None else markers
-    bounds = broadcast_if_small(markers.filter(F.col("stop_row").isNotNull()))
+    bounds = markers.filter(F.col("stop_row").isNotNull())
     inside = cells.join(bounds, SHEET).filter(
         (F.col("row_idx") > F.col("start_row")) & (F.col("row_idx") < F.col("stop_row"))
     )
@@ -149,8 +149,8 @@ def monthly_cells(cells: DataFrame, markers: DataFrame | None = None, months: Da
     """
     section = section_cells(cells, markers)
     months = month_columns(cells) if months is None else months
-    month_map = broadcast_if_small(
-        months.groupBy(*SHEET).agg(F.map_from_entries(F.collect_list(F.struct("month", "col_idx"))).alias("_months"))
+    month_map = months.groupBy(*SHEET).agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "col_idx"))).alias("_months")
     )
     labels = business_rows(section)
     row_cells = section.groupBy(*ROW).agg(
@@ -224,7 +224,7 @@ def sheet_union(cells: DataFrame) -> DataFrame:
     """Long rows of every year sheet that passes the structure check, repeats kept."""
     markers, months = marker_rows(cells), month_columns(cells)
     problems = sheet_problems(cells, markers, months).filter(F.col("sheet").isNotNull()).select(*SHEET)
-    sound = cells.join(broadcast_if_small(problems), SHEET, "left_anti")
+    sound = cells.join(problems, SHEET, "left_anti")
     return long_rows(monthly_cells(sound, markers, months)).select(*LONG_COLUMNS)
 
 
@@ -258,7 +258,7 @@ class Transform:
             F.min(F.struct(order.alias("o"), F.coalesce(F.col("sheet"), F.lit("")).alias("s"), "reason", "sheet")).alias("f")
         )
         self.rejected = first.select("workbook", F.col("f.sheet").alias("sheet"), F.col("f.reason").alias("reason"))
-        keep = broadcast_if_small(self.rejected.select("workbook"))
+        keep = self.rejected.select("workbook")
         self.monthly = monthly.join(keep, "workbook", "left_anti")
         self.rows = self.monthly.select(*LONG_COLUMNS)
 
@@ -272,7 +272,7 @@ class Transform:
         records = self.rows.groupBy("workbook").agg(
             F.count(F.lit(1)).alias("records"), F.count_if(F.col("sales").isNull()).alias("null_sales")
         )
-        keep = broadcast_if_small(self.rejected.select("workbook"))
+        keep = self.rejected.select("workbook")
         return (
             sheets.join(keep, "workbook", "left_anti")
             .join(records, "workbook", "left")
