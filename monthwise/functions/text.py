@@ -114,11 +114,13 @@ def code_normalize(value: str | Column, is_numeric: str | Column) -> Column:
 def label_key(c: str | Column) -> Column:
     """The label's comparison key: lower case with accents folded, so labels equal ignoring
     case and accents get the same key. A plain string, so grouping and joins on it stay
-    hash-based and code-generated."""
-    key = F.translate(F.lower(col_of(c)), ACCENTED_LETTERS, PLAIN_LETTERS)
-    for letter, folded in LIGATURES:
-        key = F.replace(key, F.lit(letter), F.lit(folded))
-    return key
+    hash-based and code-generated. Pure-ASCII labels (one byte per character) only need
+    lower-casing, which skips the slower folding for most rows."""
+    c = col_of(c)
+    folded = F.translate(F.lower(c), ACCENTED_LETTERS, PLAIN_LETTERS)
+    for letter, plain in LIGATURES:
+        folded = F.replace(folded, F.lit(letter), F.lit(plain))
+    return F.when(F.octet_length(c) == F.char_length(c), F.lower(c)).otherwise(folded)
 
 
 def label_column_name(label: str) -> str:
