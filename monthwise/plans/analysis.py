@@ -121,18 +121,14 @@ def all_series_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.all_series_rolling_trend(sales_table(spark, data_dir)).rows
 
 
-def all_series_rolling_trend_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series left out of the all-series rolling trend, with their repeated dates."""
-    return S.all_series_rolling_trend(sales_table(spark, data_dir)).excluded
-
-
 def all_series_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.all_series_pct_change(sales_table(spark, data_dir)).rows
 
 
-def all_series_pct_change_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Series left out of the all-series percent change, with their repeated dates."""
-    return S.all_series_pct_change(sales_table(spark, data_dir)).excluded
+def all_series_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series left out of the every-series analyses (rolling trend, percent change), with
+    each date on which they hold more than one non-NULL row."""
+    return S.all_series_rolling_trend(sales_table(spark, data_dir)).excluded
 
 
 def all_series_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -282,3 +282,8 @@ UNION ALL SELECT 'label_width', count(*) FILTER (WHERE kind_of_business IS NULL
 UNION ALL SELECT 'sales_range', count(*) FILTER (WHERE abs(sales) >= 10000000000000000) FROM monthly_retail_sales
 UNION ALL SELECT 'unique_key', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM k
 """
+
+ALL_SERIES_EXCLUSIONS_SQL = f"""
+WITH {_SERIES}
+SELECT names.name AS kind_of_business, sales_date, n AS rows_on_date FROM per JOIN names USING (k) WHERE n > 1
+"""

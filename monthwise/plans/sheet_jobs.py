@@ -70,5 +70,10 @@ def workbook_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.Transform(cell_table(spark, data_dir)).rows
 
 
+def transform_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbooks the transform rejects, with the first failing sheet and reason."""
+    return W.Transform(cell_table(spark, data_dir)).rejected
+
+
 def transform_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.Transform(cell_table(spark, data_dir)).stats()

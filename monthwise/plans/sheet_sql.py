@@ -123,3 +123,19 @@ SELECT per.workbook, per.worksheets, coalesce(rec.records, 0) AS records, coales
 FROM per LEFT JOIN rec USING (workbook)
 WHERE per.workbook NOT IN (SELECT workbook FROM rejected)
 """
+
+SKIPPED_SHEET_REPORT_SQL = f"""
+SELECT DISTINCT workbook, sheet FROM sheet_cells WHERE NOT regexp_full_match({_strip('sheet')}, '[0-9]{{4}}')
+"""
+
+TRANSFORM_QUARANTINE_SQL = f"""
+WITH {_LAYOUT},
+dups AS (SELECT DISTINCT workbook FROM long GROUP BY workbook, year, month, naics_code, kind_of_business
+         HAVING count(*) > 1),
+f AS (SELECT workbook, sheet, reason,
+             CASE reason WHEN 'no year sheet' THEN 0 WHEN 'duplicate key' THEN 2 ELSE 1 END AS o
+      FROM (SELECT * FROM problems UNION ALL SELECT workbook, NULL, 'duplicate key' FROM dups))
+SELECT workbook, sheet, reason FROM (
+  SELECT *, row_number() OVER (PARTITION BY workbook ORDER BY o, coalesce(sheet, ''), reason) AS rn FROM f)
+WHERE rn = 1
+"""
