@@ -253,34 +253,41 @@ class SeriesResult(NamedTuple):
     excluded: DataFrame
 
 
+def series_names(sales: DataFrame) -> DataFrame:
+    """Each series' display name, its smallest spelling in code-point order.
+
+    Taken from the distinct (series, spelling) pairs, which a keys-only hash aggregation
+    finds; the string minimum then runs over those few rows, not over every sales row.
+    """
+    pairs = sales.select(label_key(LABEL).alias("series"), F.col(LABEL)).distinct()
+    return pairs.groupBy("series").agg(F.min(LABEL).alias(LABEL))
+
+
 def _per_series_date(sales: DataFrame) -> DataFrame:
-    """One row per (series, date): non-NULL row count, the value, the smallest spelling.
+    """One row per (series, date): the number of non-NULL rows and the value.
 
-    Partial aggregation runs before the shuffle, so a label holding a third of all rows is
-    reduced to one row per date and map task before it moves.
+    Hash aggregation with a map-side partial step, so a label holding a third of all rows
+    is reduced to one row per date and map task before it moves.
     """
     return sales.groupBy(label_key(LABEL).alias("series"), DATE).agg(
-        F.count(SALES).alias("_n"),
-        F.max(SALES).alias(SALES),
-        F.min(LABEL).alias("_spelling"),
+        F.count(SALES).alias("_n"), F.max(SALES).alias(SALES)
     )
 
 
-def _with_series_facts(per_date: DataFrame) -> DataFrame:
-    w = Window.partitionBy("series")
-    return per_date.withColumn(LABEL, F.min("_spelling").over(w)).withColumn("_max_n", F.max("_n").over(w))
-
-
-def _excluded(facts: DataFrame) -> DataFrame:
-    return facts.filter(F.col("_n") > 1).select(LABEL, DATE, F.col("_n").alias("rows_on_date"))
+def _excluded(per_date: DataFrame, names: DataFrame) -> DataFrame:
+    repeated = per_date.filter(F.col("_n") > 1)
+    return repeated.join(names, "series").select(LABEL, DATE, F.col("_n").alias("rows_on_date"))
 
 
 def all_series_rolling_trend(sales: DataFrame, n: int = 12) -> SeriesResult:
     """Trailing ``n``-observation mean of every series that has one value per date."""
-    facts = _with_series_facts(_per_series_date(sales))
-    kept = facts.filter((F.col("_max_n") <= 1) & (F.col("_n") == 1))
-    rows = _observed_rolling(kept, ["series"], n, f"rolling_{n}").select(LABEL, DATE, SALES, f"rolling_{n}")
-    return SeriesResult(rows, _excluded(facts))
+    per_date = _per_series_date(sales)
+    names = series_names(sales)
+    worst = F.max("_n").over(Window.partitionBy("series"))
+    kept = per_date.withColumn("_max_n", worst).filter((F.col("_max_n") <= 1) & (F.col("_n") == 1))
+    rolled = _observed_rolling(kept, ["series"], n, f"rolling_{n}")
+    rows = rolled.join(names, "series").select(LABEL, DATE, SALES, f"rolling_{n}")
+    return SeriesResult(rows, _excluded(per_date, names))
 
 
 def table_axis(sales: DataFrame) -> list:
@@ -297,31 +304,28 @@ def all_series_pct_change(sales: DataFrame) -> SeriesResult:
     the axis is exploded per series; the lag window reuses the series partitioning.
     """
     axis = table_axis(sales)
-    facts = _per_series_date(sales)
-    per_series = facts.groupBy("series").agg(
-        F.min("_spelling").alias(LABEL),
+    per_date = _per_series_date(sales)
+    names = series_names(sales)
+    per_series = per_date.groupBy("series").agg(
         F.max("_n").alias("_max_n"),
         F.map_from_entries(F.collect_list(F.when(F.col("_n") == 1, F.struct(DATE, SALES)))).alias("_obs"),
     )
-    excluded = _excluded(_with_series_facts(facts))
-    kept = per_series.filter(F.col("_max_n") <= 1)
+    kept = per_series.filter(F.col("_max_n") <= 1).join(names, "series")
     axis_col = F.array(*[F.lit(d) for d in axis]) if axis else F.array().cast("array<date>")
     grid = kept.select("series", LABEL, "_obs", F.posexplode(axis_col).alias("_pos", DATE))
     grid = grid.withColumn(SALES, F.try_element_at(F.col("_obs"), F.col(DATE)))
     previous = F.lag(SALES).over(Window.partitionBy("series").orderBy("_pos"))
     rows = grid.select(LABEL, DATE, SALES, percent_change(F.col(SALES), previous).alias("pct_change"))
-    return SeriesResult(rows, excluded)
+    return SeriesResult(rows, _excluded(per_date, names))
 
 
 def all_series_annual_totals(sales: DataFrame) -> DataFrame:
     """Exact yearly totals of every series, spellings and codes added together."""
     per_year = sales.groupBy(label_key(LABEL).alias("series"), "year").agg(
-        F.sum(SALES).alias("yearly_sales"),
-        F.count(SALES).alias("_n"),
-        F.min(LABEL).alias("_spelling"),
+        F.sum(SALES).alias("yearly_sales"), F.count(SALES).alias("_n")
     )
-    named = per_year.withColumn(LABEL, F.min("_spelling").over(Window.partitionBy("series")))
-    return named.filter(F.col("_n") > 0).select("year", LABEL, "yearly_sales")
+    named = per_year.filter(F.col("_n") > 0).join(series_names(sales), "series")
+    return named.select("year", LABEL, "yearly_sales")
 
 
 def all_series_growth(sales: DataFrame) -> DataFrame:
@@ -339,17 +343,14 @@ def all_series_growth_ranking(sales: DataFrame) -> DataFrame:
 
 def code_conflicts(sales: DataFrame) -> DataFrame:
     """Label groups spread over several codes or spellings, with the most non-NULL rows
-    the group has on one date."""
-    shape = sales.groupBy(label_key(LABEL).alias("series")).agg(
-        F.min(LABEL).alias(LABEL),
-        F.count_distinct(F.struct("naics_code")).alias("codes"),
-        F.count_distinct(F.col(LABEL)).alias("spellings"),
-    )
-    crowd = (
-        sales.groupBy(label_key(LABEL).alias("series"), DATE)
-        .agg(F.count(SALES).alias("_n"))
-        .groupBy("series")
-        .agg(F.max("_n").alias("max_rows_per_date"))
+    the group has on one date. Each count comes from a keys-only distinct (hash
+    aggregation) followed by a per-series count over the few distinct rows."""
+    key = label_key(LABEL).alias("series")
+    spellings = (
+        sales.select(key, F.col(LABEL)).distinct()
+        .groupBy("series").agg(F.count(F.lit(1)).alias("spellings"), F.min(LABEL).alias(LABEL))
     )
-    conflicts = shape.filter((F.col("codes") > 1) | (F.col("spellings") > 1))
-    return conflicts.join(crowd, "series").select(LABEL, "codes", "spellings", "max_rows_per_date")
+    codes = sales.select(key, "naics_code").distinct().groupBy("series").agg(F.count(F.lit(1)).alias("codes"))
+    crowd = _per_series_date(sales).groupBy("series").agg(F.max("_n").alias("max_rows_per_date"))
+    shape = spellings.join(codes, "series").filter((F.col("codes") > 1) | (F.col("spellings") > 1))
+    return shape.join(crowd, "series").select(LABEL, "codes", "spellings", "max_rows_per_date")
