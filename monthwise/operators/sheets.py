@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.calendar import MONTH_ABBREVIATIONS, MONTH_HEADER_PATTERN
 from monthwise.functions.numbers import amount
 from monthwise.functions.text import code_normalize, marker_normalize, strip
+from monthwise.sources.tables import work_root
 
 SHEET = ["workbook", "sheet"]
 ROW = ["workbook", "sheet", "row_idx"]
@@ -71,10 +72,6 @@ def skipped_sheets(cells: DataFrame) -> DataFrame:
     return cells.select(*SHEET).distinct().filter(sheet_year("sheet").isNull())
 
 
-def year_sheet_cells(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("year", sheet_year("sheet")).filter(F.col("year").isNotNull())
-
-
 def label_markers(cells: DataFrame) -> DataFrame:
     """Normalized column-1 cells, the form markers are compared in."""
     return cells.filter(F.col("col_idx") == LABEL_COL).select(*ROW, marker_normalize("value").alias("marker"))
@@ -87,46 +84,72 @@ def codes(cells: DataFrame) -> DataFrame:
     )
 
 
-def marker_rows(cells: DataFrame) -> DataFrame:
-    """Per year sheet: the first start-marker row and the first stop-marker row after it."""
-    sheets = year_sheets(cells)
-    marks = label_markers(year_sheet_cells(cells)).filter(F.col("marker").isin(START_MARKER, STOP_MARKER))
-    starts = marks.groupBy(*SHEET).agg(
-        F.min(F.when(F.col("marker") == START_MARKER, F.col("row_idx"))).alias("start_row")
+def sheet_facts(cells: DataFrame) -> DataFrame:
+    """One row per sheet of every workbook, from one aggregation pass over the cells.
+
+    ``year`` (NULL unless a year sheet), the extent (``_max_row``, ``_max_col``), the first
+    start-marker row, ``_m_<Mon>`` the rightmost header column of each month of the sheet's
+    year, and the first stop-marker row after the start (from a second pass over the few
+    stop-marker cells). Header and marker tests only run on row-4 and column-1 cells.
+    """
+    year = sheet_year("sheet")
+    with_year = cells.withColumn("year", year)
+    label_cell = F.col("col_idx") == LABEL_COL
+    marker = F.when(label_cell, marker_normalize("value"))
+    header_text = F.when(F.col("row_idx") == HEADER_ROW, strip("value"))
+    abbr = F.regexp_extract(header_text, MONTH_HEADER_PATTERN, 1)
+    header_year = F.regexp_extract(header_text, MONTH_HEADER_PATTERN, 2)
+    month = F.when(
+        (abbr != "") & (header_year.cast("int") == F.col("year")),
+        F.concat(F.upper(F.substring(abbr, 1, 1)), F.lower(F.substring(abbr, 2, 2))),
+    )
+    facts = with_year.groupBy(*SHEET, "year").agg(
+        F.max("row_idx").alias("_max_row"),
+        F.max("col_idx").alias("_max_col"),
+        F.min(F.when(marker == START_MARKER, F.col("row_idx"))).cast("int").alias("start_row"),
+        *[F.max(F.when(month == m, F.col("col_idx"))).alias(f"_m_{m}") for m in MONTH_ABBREVIATIONS],
     )
     stops = (
-        marks.filter(F.col("marker") == STOP_MARKER)
-        .join(starts, SHEET)
+        with_year.filter(label_cell & (marker_normalize("value") == STOP_MARKER))
+        .select(*SHEET, "row_idx")
+        .join(facts.select(*SHEET, "start_row"), SHEET)
         .filter(F.col("row_idx") > F.col("start_row"))
         .groupBy(*SHEET)
-        .agg(F.min("row_idx").alias("stop_row"))
-    )
-    return (
-        sheets.join(starts, SHEET, "left")
-        .join(stops, SHEET, "left")
-        .select(*SHEET, F.col("start_row").cast("int"), F.col("stop_row").cast("int"))
+        .agg(F.min("row_idx").cast("int").alias("stop_row"))
     )
+    return facts.join(stops, SHEET, "left")
+
 
+def _year_facts(cells: DataFrame, facts: DataFrame | None) -> DataFrame:
+    facts = sheet_facts(cells) if facts is None else facts
+    return facts.filter(F.col("year").isNotNull())
 
-def month_columns(cells: DataFrame) -> DataFrame:
+
+def marker_rows(cells: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """Per year sheet: the first start-marker row and the first stop-marker row after it."""
+    return _year_facts(cells, facts).select(*SHEET, "start_row", "stop_row")
+
+
+def month_columns(cells: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Per year sheet and month: the rightmost header column for that month of its year."""
-    headers = year_sheet_cells(cells).filter(F.col("row_idx") == HEADER_ROW)
-    text = strip("value")
-    abbr = F.regexp_extract(text, MONTH_HEADER_PATTERN, 1)
-    header_year = F.regexp_extract(text, MONTH_HEADER_PATTERN, 2)
-    matched = headers.filter((abbr != "") & (header_year.cast("int") == F.col("year")))
-    month = F.concat(F.upper(F.substring(abbr, 1, 1)), F.lower(F.substring(abbr, 2, 2)))
+    per_month = F.array(
+        *[F.struct(F.lit(m).alias("month"), F.col(f"_m_{m}").alias("col_idx")) for m in MONTH_ABBREVIATIONS]
+    )
     return (
-        matched.select(*SHEET, month.alias("month"), "col_idx")
-        .groupBy(*SHEET, "month")
-        .agg(F.max("col_idx").alias("col_idx"))
+        _year_facts(cells, facts)
+        .select(*SHEET, F.explode(per_month).alias("_h"))
+        .select(*SHEET, "_h.month", F.col("_h.col_idx").cast("int").alias("col_idx"))
+        .filter(F.col("col_idx").isNotNull())
     )
 
 
-def section_cells(cells: DataFrame, markers: DataFrame | None = None) -> DataFrame:
+def _has_header() -> Column:
+    return F.coalesce(*[F.col(f"_m_{m}") for m in MONTH_ABBREVIATIONS]).isNotNull()
+
+
+def section_cells(cells: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Cells strictly between each year sheet's start and stop markers."""
-    markers = marker_rows(cells) if markers is None else markers
-    bounds = markers.filter(F.col("stop_row").isNotNull())
+    bounds = _year_facts(cells, facts).filter(F.col("stop_row").isNotNull()).select(*SHEET, "start_row", "stop_row")
     inside = cells.join(bounds, SHEET).filter(
         (F.col("row_idx") > F.col("start_row")) & (F.col("row_idx") < F.col("stop_row"))
     )
@@ -141,16 +164,21 @@ def business_rows(section: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cells(cells: DataFrame, markers: DataFrame | None = None, months: DataFrame | None = None) -> DataFrame:
+def monthly_cells(cells: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Twelve rows per business row: month, year, label, code and the month's cell text.
 
     A row's cells are gathered into a map by column (bounded by the sheet width), the
-    sheet's month-to-column map is looked up, and twelve months are exploded.
+    sheet's month-to-column map is looked up, and twelve months are exploded. Sheets
+    without any month header give nothing.
     """
-    section = section_cells(cells, markers)
-    months = month_columns(cells) if months is None else months
-    month_map = months.groupBy(*SHEET).agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "col_idx"))).alias("_months")
+    facts = _year_facts(cells, facts)
+    section = section_cells(cells, facts)
+    month_map = facts.filter(_has_header()).select(
+        *SHEET,
+        F.map_from_arrays(
+            F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
+            F.array(*[F.col(f"_m_{m}").cast("int") for m in MONTH_ABBREVIATIONS]),
+        ).alias("_months"),
     )
     labels = business_rows(section)
     row_cells = section.groupBy(*ROW).agg(
@@ -158,15 +186,10 @@ def monthly_cells(cells: DataFrame, markers: DataFrame | None = None, months: Da
     )
     rows = labels.join(row_cells, ROW).join(month_map, SHEET)
     month_list = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    exploded = rows.select(
-        *ROW,
-        "kind_of_business",
-        "_cells",
-        "_months",
-        F.explode(month_list).alias("month"),
-    )
+    exploded = rows.select(*ROW, "kind_of_business", "_cells", "_months", F.explode(month_list).alias("month"))
     code_cell = F.try_element_at(F.col("_cells"), F.lit(CODE_COL))
-    month_cell = F.try_element_at(F.col("_cells"), F.try_element_at(F.col("_months"), F.col("month")))
+    column = F.try_element_at(F.col("_months"), F.col("month"))
+    month_cell = F.when(column.isNotNull(), F.try_element_at(F.col("_cells"), column))
     return exploded.select(
         *ROW,
         "month",
@@ -177,16 +200,10 @@ def monthly_cells(cells: DataFrame, markers: DataFrame | None = None, months: Da
     )
 
 
-def sheet_problems(cells: DataFrame, markers: DataFrame | None = None, months: DataFrame | None = None) -> DataFrame:
+def sheet_problems(cells: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Year sheets that cannot be reshaped, with the first reason, and workbooks without
     any year sheet (``sheet`` NULL)."""
-    markers = marker_rows(cells) if markers is None else markers
-    months = month_columns(cells) if months is None else months
-    shape = year_sheet_cells(cells).groupBy(*SHEET).agg(
-        F.max("row_idx").alias("_max_row"), F.max("col_idx").alias("_max_col")
-    )
-    headed = months.select(*SHEET).distinct().withColumn("_headed", F.lit(True))
-    facts = markers.join(shape, SHEET, "left").join(headed, SHEET, "left")
+    facts = sheet_facts(cells) if facts is None else facts
     too_small = (
         F.col("_max_row").isNull()
         | (F.col("_max_row") + 1 < MIN_ROWS)
@@ -195,14 +212,20 @@ def sheet_problems(cells: DataFrame, markers: DataFrame | None = None, months: D
     )
     reason = (
         F.when(too_small, F.lit(REASON_STRUCTURE))
-        .when(F.col("_headed").isNull(), F.lit(REASON_HEADER))
+        .when(~_has_header(), F.lit(REASON_HEADER))
         .when(F.col("start_row").isNull(), F.lit(REASON_START))
         .when(F.col("stop_row").isNull(), F.lit(REASON_STOP))
     )
-    bad_sheets = facts.select(*SHEET, reason.alias("reason")).filter(F.col("reason").isNotNull())
-    workbooks = cells.groupBy("workbook").agg(F.count_if(sheet_year("sheet").isNotNull()).alias("_year_cells"))
-    no_year = workbooks.filter(F.col("_year_cells") == 0).select(
-        "workbook", F.lit(None).cast("string").alias("sheet"), F.lit(REASON_NO_YEAR_SHEET).alias("reason")
+    bad_sheets = (
+        facts.filter(F.col("year").isNotNull())
+        .select(*SHEET, reason.alias("reason"))
+        .filter(F.col("reason").isNotNull())
+    )
+    no_year = (
+        facts.groupBy("workbook")
+        .agg(F.count_if(F.col("year").isNotNull()).alias("_year_sheets"))
+        .filter(F.col("_year_sheets") == 0)
+        .select("workbook", F.lit(None).cast("string").alias("sheet"), F.lit(REASON_NO_YEAR_SHEET).alias("reason"))
     )
     return bad_sheets.unionByName(no_year)
 
@@ -222,10 +245,10 @@ def long_rows(monthly: DataFrame) -> DataFrame:
 
 def sheet_union(cells: DataFrame) -> DataFrame:
     """Long rows of every year sheet that passes the structure check, repeats kept."""
-    markers, months = marker_rows(cells), month_columns(cells)
-    problems = sheet_problems(cells, markers, months).filter(F.col("sheet").isNotNull()).select(*SHEET)
-    sound = cells.join(problems, SHEET, "left_anti")
-    return long_rows(monthly_cells(sound, markers, months)).select(*LONG_COLUMNS)
+    facts = sheet_facts(cells)
+    problems = sheet_problems(cells, facts).filter(F.col("sheet").isNotNull()).select(*SHEET)
+    sound = facts.join(problems, SHEET, "left_anti")
+    return long_rows(monthly_cells(cells, sound)).select(*LONG_COLUMNS)
 
 
 class Transform:
@@ -235,11 +258,16 @@ class Transform:
     structure check, or its long rows repeat (year, month, code, label), NULL codes equal.
     """
 
-    def __init__(self, cells: DataFrame):
+    def __init__(self, cells: DataFrame, materialize: bool = True):
         self.cells = cells
-        markers, months = marker_rows(cells), month_columns(cells)
-        self.problems = sheet_problems(cells, markers, months)
-        monthly = long_rows(monthly_cells(cells, markers, months))
+        self.facts = sheet_facts(cells)
+        self.problems = sheet_problems(cells, self.facts)
+        monthly = long_rows(monthly_cells(cells, self.facts))
+        if materialize:
+            # The long rows feed both the repeated-key check and the output: write them once
+            # to the shared checkpoint folder instead of reshaping the cells twice.
+            work_root(cells.sparkSession)
+            monthly = monthly.checkpoint(eager=True)
         repeated = (
             monthly.groupBy("workbook", "year", "month", "naics_code", "kind_of_business")
             .agg(F.count(F.lit(1)).alias("_n"))
@@ -264,7 +292,7 @@ class Transform:
 
     def stats(self) -> DataFrame:
         """Per accepted workbook: year sheets, records, NULL sales and the year range."""
-        sheets = year_sheets(self.cells).groupBy("workbook").agg(
+        sheets = self.facts.filter(F.col("year").isNotNull()).groupBy("workbook").agg(
             F.count(F.lit(1)).alias("worksheets"),
             F.min("year").alias("earliest_year"),
             F.max("year").alias("latest_year"),

@@ -40,8 +40,7 @@ def marker_locate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def section_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = W.year_sheet_cells(cell_table(spark, data_dir)).select(*W.CELL_COLUMNS)
-    return W.section_cells(cells)
+    return W.section_cells(cell_table(spark, data_dir))
 
 
 def month_header_detect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,13 +48,11 @@ def month_header_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = W.year_sheet_cells(cell_table(spark, data_dir)).select(*W.CELL_COLUMNS)
-    return W.business_rows(W.section_cells(cells))
+    return W.business_rows(W.section_cells(cell_table(spark, data_dir)))
 
 
 def month_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = W.year_sheet_cells(cell_table(spark, data_dir)).select(*W.CELL_COLUMNS)
-    return W.monthly_cells(cells)
+    return W.monthly_cells(cell_table(spark, data_dir))
 
 
 def sheet_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
