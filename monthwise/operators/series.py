@@ -26,6 +26,7 @@ from monthwise.functions.numbers import percent_change, ratio
 from monthwise.functions.text import label_column_name, label_key
 from monthwise.operators.checks import fail_when
 from monthwise.operators.ordering import global_row_number
+from monthwise.sources.tables import literal_rows
 
 DATE, LABEL, SALES = "sales_date", "kind_of_business", "sales"
 
@@ -41,7 +42,7 @@ def _requested(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
     if len(labels) > MAX_SELECTION:
         raise ValueError(f"a selection holds at most {MAX_SELECTION} labels")
     rows = [(i + 1, label) for i, label in enumerate(labels)]
-    return sales.sparkSession.createDataFrame(rows, "position int, requested string")
+    return literal_rows(sales.sparkSession, "position int, requested string", rows)
 
 
 def _label_at(labels: Sequence[str], position: Column) -> Column:
@@ -160,7 +161,7 @@ def average_contribution(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
     shares = contribution_share(sales, labels)
     means = shares.groupBy(LABEL).agg(F.bround(F.avg("share_pct"), 2).alias("avg_share_pct"))
     # Every requested label gets a row, NULL when it never has a share.
-    req = shares.sparkSession.createDataFrame([(x,) for x in labels], f"{LABEL} string")
+    req = literal_rows(shares.sparkSession, f"{LABEL} string", [(x,) for x in labels])
     return req.join(means, LABEL, "left")
 
 
@@ -208,7 +209,7 @@ def total_growth(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
     totals = annual_totals(sales, labels)
     first, last = _endpoints(totals)
     growth = _growth(totals, [LABEL], first, last)
-    req = sales.sparkSession.createDataFrame([(x,) for x in labels], f"{LABEL} string")
+    req = literal_rows(sales.sparkSession, f"{LABEL} string", [(x,) for x in labels])
     return req.join(growth, LABEL, "left").select(LABEL, "growth_pct")
 
 

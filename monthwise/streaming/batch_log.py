@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.sources.tables import literal_rows
+
 _COMMITS = "_commits"
 
 
@@ -35,7 +37,7 @@ class BatchLog:
         return path
 
     def commit(self, batch_id: int, attempt: str) -> None:
-        marker = self.spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+        marker = literal_rows(self.spark, "batch_id bigint, attempt string", [(batch_id, attempt)])
         marker.coalesce(1).write.mode("errorifexists").json(self.folder(_COMMITS, batch_id, attempt))
 
     def committed(self, before: int | None = None) -> list[tuple[int, str]]:
@@ -55,7 +57,7 @@ class BatchLog:
         """The committed rows of ``output`` over all batches."""
         paths = [self.folder(output, b, a) for b, a in self.committed()]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return literal_rows(self.spark, schema, [])
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read_last(self, output: str, schema: str, before: int | None = None) -> DataFrame:
@@ -63,6 +65,6 @@ class BatchLog:
         ``before`` when given): the current version of a table rewritten per batch."""
         done = self.committed(before)
         if not done:
-            return self.spark.createDataFrame([], schema)
+            return literal_rows(self.spark, schema, [])
         b, a = done[-1]
         return self.spark.read.schema(schema).parquet(self.folder(output, b, a))
