@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.operators import extract as X
+from monthwise.operators import publish as P
 from monthwise.streaming.batch_log import BatchLog
 
 EXTRACT_SCHEMA = (
@@ -44,7 +45,11 @@ def merge_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
         log.write(audit.filter(~F.col("accepted")), "quarantine", batch_id, attempt)
         accepted = X.accepted_lines(typed, audit).select(*LATEST_COLUMNS)
         previous = log.read_last("latest", LATEST_SCHEMA, before=batch_id)
-        latest = X.latest_per_key(previous.unionByName(accepted), KEY)
+        # Only years the batch touches are re-merged; the others are copied without a shuffle.
+        touched = P.touched_years(accepted)
+        changed = previous.filter(F.col("year").isin(touched))
+        kept = previous.filter(~F.col("year").isin(touched)) if touched else previous
+        latest = kept.unionByName(X.latest_per_key(changed.unionByName(accepted), KEY))
         log.write(latest, "latest", batch_id, attempt)
         log.commit(batch_id, attempt)
     finally:
