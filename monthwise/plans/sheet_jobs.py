@@ -7,9 +7,11 @@ lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from monthwise.operators import sheets as W
-from monthwise.sources.tables import read_table
+from monthwise.sources import csv_files
+from monthwise.sources.tables import read_table, run_folder
 
 CELLS_TABLE = "sheet_cells"
 
@@ -63,8 +65,28 @@ def sheet_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.sheet_union(cell_table(spark, data_dir))
 
 
+def write_transform(transform: W.Transform, folder: str, rejected: DataFrame | None = None) -> dict[str, str]:
+    """Write a transform's outputs under ``folder``: the rejected workbooks with their reason
+    (quarantine), the long table (Parquet, and the interchange CSV with a header and NULL
+    for missing values) and the per-workbook statistics. Returns the paths by name."""
+    spark = transform.cells.sparkSession
+    paths = {name: f"{folder}/{name}" for name in ("quarantine", "long", "interchange", "stats")}
+    (transform.rejected if rejected is None else rejected).write.parquet(paths["quarantine"])
+    transform.rows.write.parquet(paths["long"])
+    long = spark.read.parquet(paths["long"])
+    csv_files.write_interchange_csv(
+        long.select("year", F.col("month").alias("month_name"), "naics_code", "kind_of_business", "sales"),
+        paths["interchange"],
+    )
+    transform.stats().write.parquet(paths["stats"])
+    return paths
+
+
 def workbook_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.Transform(cell_table(spark, data_dir)).rows
+    """Reshape every workbook's year sheets, quarantining rejected workbooks and writing the
+    long table, its CSV and the statistics into a new run folder; returns the long rows."""
+    paths = write_transform(W.Transform(cell_table(spark, data_dir)), run_folder(spark, "workbook_to_long"))
+    return spark.read.parquet(paths["long"])
 
 
 def transform_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

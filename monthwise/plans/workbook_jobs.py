@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from monthwise.operators import sheets as W
 from monthwise.sources import workbook
-from monthwise.sources.tables import read_table, work_root
+from monthwise.sources.tables import read_table, run_folder, work_root
 
 FILES_TABLE = "workbook_files"
 REASON_UNDECODABLE = "undecodable workbook"
@@ -42,4 +42,10 @@ class FileIngest:
 
 
 def workbook_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FileIngest(workbook_file_table(spark, data_dir)).rows
+    """Decode and reshape the workbook files, quarantining undecodable or rejected ones and
+    writing the long table into a new run folder; returns the long rows."""
+    from monthwise.plans.sheet_jobs import write_transform
+
+    ingest = FileIngest(workbook_file_table(spark, data_dir))
+    paths = write_transform(ingest.transform, run_folder(spark, "workbook_file_ingest"), ingest.rejected)
+    return spark.read.parquet(paths["long"])
