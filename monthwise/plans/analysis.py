@@ -147,9 +147,13 @@ def required_series_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_series(read_table(spark, data_dir, GROUPS_TABLE), sales_table(spark, data_dir))
 
 
-def require_series(spark: SparkSession, data_dir: str) -> None:
-    """Fail an analysis when any requested label has no observed sales."""
-    require_empty(required_series_check(spark, data_dir), "requested labels have no observed sales")
+def require_series(spark: SparkSession, data_dir: str, groups: list[str] | None = None) -> None:
+    """Fail an analysis when a requested label (of ``groups``, or of every group) has no
+    observed sales."""
+    missing = required_series_check(spark, data_dir)
+    if groups is not None:
+        missing = missing.filter(F.col("group_name").isin(groups))
+    require_empty(missing, "requested labels have no observed sales")
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

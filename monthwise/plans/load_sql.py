@@ -50,3 +50,20 @@ SELECT * FROM (VALUES
   ('monthly_retail_sales', 'created_at', 'timestamp', 9)
 ) AS t(table_name, column_name, data_type, position)
 """
+
+POST_LOAD_VALIDATION_SQL = """
+SELECT 'load_summary' AS section, count(*) AS total_records, CAST(min(year) AS INT) AS earliest_year,
+       CAST(max(year) AS INT) AS latest_year,
+       CASE WHEN count(*) > 0 THEN count(DISTINCT lower(strip_accents(kind_of_business))) END AS business_categories,
+       CAST(sum(CASE WHEN sales IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_sales_records,
+       CAST(NULL AS INT) AS year, CAST(NULL AS INT) AS month, CAST(NULL AS VARCHAR) AS month_name,
+       CAST(NULL AS BIGINT) AS rows_total, CAST(NULL AS BIGINT) AS rows_with_sales,
+       CAST(NULL AS BIGINT) AS null_sales_rows
+FROM monthly_retail_sales
+UNION ALL
+SELECT 'latest_year_coverage', NULL, NULL, NULL, NULL, NULL, CAST(year AS INT), CAST(month AS INT), month_name,
+       count(*), count(sales), CAST(sum(CASE WHEN sales IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+FROM monthly_retail_sales
+WHERE year = (SELECT max(year) FROM monthly_retail_sales)
+GROUP BY year, month, month_name
+"""

@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.operators import series as S
-from monthwise.plans.analysis import APPAREL_PAIR, FUEL_FOOD_PAIR, GROWTH_TRIO, HEADLINE, group_labels, sales_table
+from monthwise.plans.analysis import (
+    APPAREL_PAIR,
+    FUEL_FOOD_PAIR,
+    GROWTH_TRIO,
+    HEADLINE,
+    group_labels,
+    require_series,
+    sales_table,
+)
 
 REPORT_SCHEMA = "section string, kind_of_business string, sales_date date, year int, measure string, value double"
 
@@ -33,6 +41,7 @@ def _section(df: DataFrame, section: str, measures: list[str], label: Column | N
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline trend with its 12-month average, monthly and annual panels of the growth
     group, and the group's growth ranking."""
+    require_series(spark, data_dir, [HEADLINE, GROWTH_TRIO])
     sales = sales_table(spark, data_dir)
     headline = group_labels(spark, data_dir, HEADLINE)[0]
     trio = group_labels(spark, data_dir, GROWTH_TRIO)
@@ -51,6 +60,7 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two businesses' monthly panel, percent changes, shares, correlation and average
     shares."""
+    require_series(spark, data_dir, [APPAREL_PAIR])
     sales = sales_table(spark, data_dir)
     pair = group_labels(spark, data_dir, APPAREL_PAIR)
     a, b = pair[:2]
@@ -72,6 +82,7 @@ def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 3, 6 and 12-month averages of two businesses, their 12-month comparison and
     annual totals."""
+    require_series(spark, data_dir, [FUEL_FOOD_PAIR])
     sales = sales_table(spark, data_dir)
     pair = group_labels(spark, data_dir, FUEL_FOOD_PAIR)
     rolling = S.rolling_multi_window(sales, pair)
