@@ -22,9 +22,6 @@ from monthwise.plans.analysis import (
     sales_table,
 )
 
-REPORT_SCHEMA = "section string, kind_of_business string, sales_date date, year int, measure string, value double"
-
-
 def _section(df: DataFrame, section: str, measures: list[str], label: Column | None = None,
              date: Column | None = None, year: Column | None = None) -> DataFrame:
     """Unpivot ``measures`` of ``df`` into report rows of one section."""

@@ -36,3 +36,16 @@ def test_rolling_report_sections(spark, sf001):
     for r in rolling:
         for n in (3, 6, 12):
             assert got[(r["kind_of_business"], r["sales_date"], f"rolling_{n}")] == r[f"rolling_{n}"]
+
+
+def test_duplicate_dates_fail_the_calling_job(spark, sf001):
+    from monthwise.operators.checks import CheckFailed
+
+    repeated = analysis.duplicate_key_check(spark, sf001)
+    assert repeated.count() > 0
+    try:
+        analysis.require_unique_series_dates(spark, sf001)
+    except CheckFailed as exc:
+        assert "surplus rows" in str(exc)
+    else:
+        raise AssertionError("repeated (date, label) keys did not fail")
