@@ -35,10 +35,9 @@ def amount_out_of_range(c: str | Column) -> Column:
 def strict_year(c: str | Column) -> Column:
     """The field as a whole year from 1 to 9999, else NULL; never truncated or wrapped."""
     text = _number_text(c)
-    value = text.try_cast("decimal(38,10)")
-    return F.when(
-        (value == F.floor(value)) & (value >= 1) & (value <= 9999), value.cast("int")
-    )
+    value = text.try_cast("decimal(38,33)")  # room for every year, and for long fractions
+    whole = (value == F.floor(value)) & (text.rlike("[eE]") | text.rlike(r"^[^.]*\.?0*$"))
+    return F.when(whole & (value >= 1) & (value <= 9999), value.cast("int"))
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:

@@ -38,21 +38,20 @@ MISSING_TOKENS = (
 
 
 def _accent_folding() -> tuple[str, str]:
-    """Letters of the Latin-1 Supplement and Latin Extended-A/B blocks whose canonical
-    decomposition starts with an ASCII letter, paired with that letter (é -> e, Ñ -> N)."""
+    """Lower-case Latin, Greek and Cyrillic letters that Unicode composes of a letter and accents,
+    paired with that letter (é -> e, ế -> e, ή -> η). The letter й counts as one of its own."""
     accented, plain = [], []
-    for code in range(0x00C0, 0x0250):
-        ch = chr(code)
-        base = unicodedata.normalize("NFKD", ch)[:1]
-        if ch.isalpha() and base != ch and base.isascii() and base.isalpha():
-            accented.append(ch)
-            plain.append(base)
+    for code in (*range(0x00C0, 0x0250), *range(0x0370, 0x0530), *range(0x1E00, 0x2000)):
+        letter, *marks = unicodedata.normalize("NFD", chr(code))
+        if marks and all(map(unicodedata.combining, marks)) and chr(code).islower() and chr(code) != "й":
+            accented.append(chr(code))
+            plain.append(letter)
     return "".join(accented), "".join(plain)
 
 
 ACCENTED_LETTERS, PLAIN_LETTERS = _accent_folding()
-# Letters that fold to two letters when accents and case are ignored.
-LIGATURES = (("ß", "ss"), ("æ", "ae"), ("œ", "oe"), ("ø", "o"), ("đ", "d"), ("ł", "l"))
+# Letters that compare as others when accents and case are ignored, and й when written as two characters.
+SPELLINGS = (("и\u0306", "й"), ("ß", "ss"), ("æ", "ae"), ("œ", "oe"), ("ø", "o"), ("đ", "d"), ("ł", "l"), ("ς", "σ"))
 
 # Java regex: with (?U), \s covers every Unicode white-space character, tabs and no-break
 # spaces included, which plain \s and trim() miss.
@@ -118,8 +117,9 @@ def label_key(c: str | Column) -> Column:
     lower-casing, which skips the slower folding for most rows."""
     c = col_of(c)
     folded = F.translate(F.lower(c), ACCENTED_LETTERS, PLAIN_LETTERS)
-    for letter, plain in LIGATURES:
+    for letter, plain in SPELLINGS:
         folded = F.replace(folded, F.lit(letter), F.lit(plain))
+    folded = F.regexp_replace(folded, r"\p{M}+", "")
     return F.when(F.octet_length(c) == F.char_length(c), F.lower(c)).otherwise(folded)
 
 

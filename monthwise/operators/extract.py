@@ -24,8 +24,8 @@ REASONS = ("bad year", "bad month", "blank label", "sales out of range", "duplic
 
 
 def distinct_lines(extract: DataFrame) -> DataFrame:
-    """Drop exact repeats; lines equal in source, time and line number are copies."""
-    return extract.dropDuplicates(LINE)
+    """Drop exact repeats. Lines that differ in any field all stay, whatever their number."""
+    return extract.dropDuplicates()
 
 
 def canonical_project(extract: DataFrame) -> DataFrame:

@@ -32,17 +32,12 @@ DATE, LABEL, SALES = "sales_date", "kind_of_business", "sales"
 
 REPEATED_DATE_MESSAGE = "a selected series has two non-NULL rows on one date"
 
-# Largest selection a wide (one column per series) panel accepts.
-MAX_SELECTION = 1000
-
 
 def _requested(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
     if not labels:
         raise ValueError("at least one label is required")
-    if len(labels) > MAX_SELECTION:
-        raise ValueError(f"a selection holds at most {MAX_SELECTION} labels")
-    rows = [(i + 1, label) for i, label in enumerate(labels)]
-    return literal_rows(sales.sparkSession, "position int, requested string", rows)
+    listed = F.posexplode(F.array(*[F.lit(x) for x in labels])).alias("index", "requested")
+    return sales.sparkSession.range(1).select(listed).select((F.col("index") + 1).alias("position"), "requested")
 
 
 def _label_at(labels: Sequence[str], position: Column) -> Column:
@@ -51,8 +46,8 @@ def _label_at(labels: Sequence[str], position: Column) -> Column:
 
 def selected_rows(sales: DataFrame, labels: Sequence[str], observed_only: bool = True) -> DataFrame:
     """Rows of the selected series with their ``position`` in the selection and the
-    ``requested`` spelling. The selection is a parameter list, so broadcasting it is safe."""
-    req = F.broadcast(_requested(sales, labels))
+    ``requested`` spelling. A selection of any length is joined as its measured size allows."""
+    req = _requested(sales, labels)
     rows = sales.join(req, label_key(sales[LABEL]) == label_key(req["requested"]))
     if observed_only:
         rows = rows.filter(F.col(SALES).isNotNull())
@@ -102,25 +97,16 @@ def rolling_trend(sales: DataFrame, label: str, n: int = 12) -> DataFrame:
 def series_align(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Selected series on their shared axis, one row per label and axis date.
 
-    One aggregation by date builds the wide panel (one value and one count per label);
-    exploding it back gives the aligned long rows without any cross join.
+    Each series has one value per date, so an axis date holds at most one value per selected
+    label; listing every position of the selection beside them fills the gaps without any join.
     """
-    rows = selected_rows(sales, labels)
-    positions = range(1, len(labels) + 1)
-    aggs = []
-    for i in positions:
-        here = F.col("position") == i
-        aggs += [
-            F.count_if(here).alias(f"_n{i}"),
-            F.max(F.when(here, F.col(SALES))).alias(f"_v{i}"),
-        ]
-    wide = rows.groupBy(DATE).agg(*aggs)
-    repeated = F.greatest(*[F.col(f"_n{i}") for i in positions], F.lit(0))
-    wide = fail_when(wide, repeated > 1, REPEATED_DATE_MESSAGE)
-    cells = F.array(
-        *[F.struct(F.lit(i).alias("position"), F.col(f"_v{i}").alias(SALES)) for i in positions]
+    per_date = selected_rows(sales, labels).groupBy("position", DATE).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(SALES).alias(SALES)
     )
-    long = wide.select(DATE, F.explode(cells).alias("c")).select(DATE, "c.position", f"c.{SALES}")
+    per_date = fail_when(per_date, F.col("_n") > 1, REPEATED_DATE_MESSAGE)
+    axis = per_date.groupBy(DATE).agg(F.map_from_entries(F.collect_list(F.struct("position", SALES))).alias("_values"))
+    every = axis.select(DATE, "_values", F.explode(F.sequence(F.lit(1), F.lit(len(labels)))).alias("position"))
+    long = every.select(DATE, "position", F.try_element_at("_values", F.col("position")).alias(SALES))
     return long.withColumn(LABEL, _label_at(labels, F.col("position")))
 
 

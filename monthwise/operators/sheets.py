@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.calendar import MONTH_ABBREVIATIONS, MONTH_HEADER_PATTERN
+from monthwise.functions.calendar import MONTH_ABBREVIATIONS, header_month
 from monthwise.functions.numbers import amount
 from monthwise.functions.text import code_normalize, marker_normalize, strip
 from monthwise.sources.tables import work_root
@@ -96,13 +96,7 @@ def sheet_facts(cells: DataFrame) -> DataFrame:
     with_year = cells.withColumn("year", year)
     label_cell = F.col("col_idx") == LABEL_COL
     marker = F.when(label_cell, marker_normalize("value"))
-    header_text = F.when(F.col("row_idx") == HEADER_ROW, strip("value"))
-    abbr = F.regexp_extract(header_text, MONTH_HEADER_PATTERN, 1)
-    header_year = F.regexp_extract(header_text, MONTH_HEADER_PATTERN, 2)
-    month = F.when(
-        (abbr != "") & (header_year.cast("int") == F.col("year")),
-        F.concat(F.upper(F.substring(abbr, 1, 1)), F.lower(F.substring(abbr, 2, 2))),
-    )
+    month = F.when(F.col("row_idx") == HEADER_ROW, header_month("value", "year"))
     facts = with_year.groupBy(*SHEET, "year").agg(
         F.max("row_idx").alias("_max_row"),
         F.max("col_idx").alias("_max_col"),

@@ -37,26 +37,31 @@ def group_labels(spark: SparkSession, data_dir: str, group: str) -> list[str]:
         .select("position", "kind_of_business")
         .distinct()
         .orderBy("position", "kind_of_business")
-        .limit(S.MAX_SELECTION + 1)
         .collect()
     )
     if not rows:
         raise ValueError(f"analysis group {group!r} is empty or missing")
-    if len(rows) > S.MAX_SELECTION:
-        raise ValueError(f"analysis group {group!r} holds more than {S.MAX_SELECTION} labels")
     return [r["kind_of_business"] for r in rows]
 
 
+def exact_labels(spark: SparkSession, data_dir: str, group: str, many: int) -> list[str]:
+    """The labels of a group for an analysis of exactly ``many`` series; another number fails."""
+    labels = group_labels(spark, data_dir, group)
+    if len(labels) != many:
+        raise ValueError(f"analysis group {group!r} holds {len(labels)} labels, not {many}")
+    return labels
+
+
 def series_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.series_select(sales_table(spark, data_dir), group_labels(spark, data_dir, HEADLINE)[0])
+    return S.series_select(sales_table(spark, data_dir), exact_labels(spark, data_dir, HEADLINE, 1)[0])
 
 
 def series_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.series_preview(sales_table(spark, data_dir), group_labels(spark, data_dir, HEADLINE)[0])
+    return S.series_preview(sales_table(spark, data_dir), exact_labels(spark, data_dir, HEADLINE, 1)[0])
 
 
 def rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.rolling_trend(sales_table(spark, data_dir), group_labels(spark, data_dir, HEADLINE)[0])
+    return S.rolling_trend(sales_table(spark, data_dir), exact_labels(spark, data_dir, HEADLINE, 1)[0])
 
 
 def multi_series_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +98,7 @@ def average_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    a, b = group_labels(spark, data_dir, APPAREL_PAIR)[:2]
+    a, b = exact_labels(spark, data_dir, APPAREL_PAIR, 2)
     return S.series_correlation(sales_table(spark, data_dir), a, b)
 
 

@@ -17,6 +17,7 @@ from monthwise.plans.analysis import (
     FUEL_FOOD_PAIR,
     GROWTH_TRIO,
     HEADLINE,
+    exact_labels,
     group_labels,
     require_series,
     sales_table,
@@ -40,7 +41,7 @@ def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     group, and the group's growth ranking."""
     require_series(spark, data_dir, [HEADLINE, GROWTH_TRIO])
     sales = sales_table(spark, data_dir)
-    headline = group_labels(spark, data_dir, HEADLINE)[0]
+    headline = exact_labels(spark, data_dir, HEADLINE, 1)[0]
     trio = group_labels(spark, data_dir, GROWTH_TRIO)
     trend = S.rolling_trend(sales, headline)
     monthly = S.series_align(sales, trio)

@@ -7,7 +7,6 @@ test the Spark jobs. The formulation is deliberately plain joins over the cell t
 from monthwise.plans.extract_sql import _number, _strip
 
 _WS_ALL = r"[\s\pZ\x{85}]+"
-_HEADER = r"(?i)^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)\.?\s*([0-9]{4})(?:\s*\([^)]*\))?$"
 _MONTHS = "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec']"
 
 
@@ -32,12 +31,13 @@ stops AS (SELECT m.workbook, m.sheet, min(m.row_idx) AS stop_row FROM mk m JOIN
 markers AS (SELECT ys.workbook, ys.sheet, CAST(start_row AS INT) AS start_row, CAST(stop_row AS INT) AS stop_row
             FROM ys LEFT JOIN starts USING (workbook, sheet) LEFT JOIN stops USING (workbook, sheet)),
 hdr AS (SELECT workbook, sheet, year, col_idx,
-               regexp_extract({_strip('value')}, '{_HEADER}', 1) AS abbr,
-               regexp_extract({_strip('value')}, '{_HEADER}', 2) AS y
+               substr({_strip('value')}, 1, 3) AS abbr,
+               {_strip(f"regexp_replace(regexp_replace(substr({_strip('value')}, 4), '^[.]', ''), '[(][^)]*[)]$', '')")} AS y
         FROM yc WHERE row_idx = 4),
 months AS (SELECT workbook, sheet, upper(substr(abbr, 1, 1)) || lower(substr(abbr, 2)) AS month,
                   max(col_idx) AS col_idx
-           FROM hdr WHERE abbr <> '' AND TRY_CAST(y AS INT) = year GROUP BY ALL),
+           FROM hdr WHERE list_contains({_MONTHS}, upper(substr(abbr, 1, 1)) || lower(substr(abbr, 2)))
+             AND y = lpad(CAST(year AS VARCHAR), 4, '0') GROUP BY ALL),
 section AS (SELECT c.workbook, c.sheet, c.row_idx, c.col_idx, c.value, c.is_numeric
             FROM yc c JOIN markers m USING (workbook, sheet)
             WHERE m.stop_row IS NOT NULL AND c.row_idx > m.start_row AND c.row_idx < m.stop_row),

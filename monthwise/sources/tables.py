@@ -28,6 +28,9 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="monthwise-")
         try:
             spark.sparkContext.setCheckpointDir(root)

@@ -75,7 +75,7 @@ def _sheet_paths(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     for sheet in book.iter(_MAIN + "sheet"):
         target = targets.get(sheet.get(_REL + "id"))
         if target is None:
-            continue
+            raise ValueError(f"worksheet {sheet.get('name')!r} has no content in the workbook")
         path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
         out.append((sheet.get("name"), path))
     return out

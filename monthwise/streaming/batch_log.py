@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,9 @@ class BatchLog:
         One small row per batch reaches the driver."""
         try:
             marks = self.spark.read.schema("batch_id bigint, attempt string").json(f"{self.root}/{_COMMITS}")
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         if before is not None:
             marks = marks.filter(F.col("batch_id") < before)
