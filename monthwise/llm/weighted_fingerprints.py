@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.tables import whole_text
 
-#: Samples of a fingerprint: the estimate's standard error is at most 0.5 / sqrt(SAMPLES).
+#: Samples of a fingerprint, an even number: the estimate's standard error is at most 0.5 / sqrt(SAMPLES).
 SAMPLES = 128
 #: Weighted words whose draws are held at once (about 1 KB each).
-HELD_WORDS = 30_000
+HELD_WORDS = 60_000
+DRAWN_WORDS = 128
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -32,21 +33,27 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    """Two numbers between 0 and 1 from each 64-bit number."""
+    halves = bits.view(np.uint32).astype(np.float32)
+    halves += np.float32(0.5)
+    halves *= np.float32(0.9999999 * 2.0**-32)
+    return halves
+
+
 def _draws(words: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
     """For each weighted word and sample its time in the race, and below it 32 bits that name the draw."""
-    seeds = _mix(words[:, None] + np.arange(1, samples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    more = _mix(seeds + np.uint64(0x9E3779B97F4A7C15))
-    unit, part, low = np.float32(2.0**-21), np.uint64(21), np.uint64(2**21 - 1)
-    uniform = lambda x: ((x & low).astype(np.float32) + np.float32(0.5)) * unit
-    r = -np.log(uniform(seeds) * uniform(seeds >> part))
-    log_c = np.log(-np.log(uniform(more) * uniform(more >> part)))
-    beta = uniform(seeds >> np.uint64(42))
-    step = np.floor(np.log(weights.astype(np.float32))[:, None] / r + beta)
-    time = (log_c - r * (step - beta + 1)).astype(np.float32).view(np.uint32)
-    # as unsigned numbers, the bits of floats sort like the floats once negative ones are turned round
-    time = np.where(time >> np.uint32(31), ~time, time | np.uint32(1 << 31)).astype(np.uint64)
-    name = _mix(seeds ^ step.astype(np.int64).view(np.uint64)) >> np.uint64(32)
-    return time << np.uint64(32) | name
+    step_apart = np.uint64(0x9E3779B97F4A7C15)
+    seeds = _mix(words[:, None] + np.arange(1, samples + 1, dtype=np.uint64) * step_apart)
+    more = _mix(seeds + step_apart)
+    first, second = _uniform(seeds), _uniform(more)
+    r = -np.log(first[:, :samples] * first[:, samples:])
+    c = -np.log(second[:, :samples] * second[:, samples:])
+    beta = _uniform(_mix(more[:, : samples // 2] + step_apart))
+    step = np.floor(np.log(weights)[:, None] / r + beta)
+    time = c * np.exp(-r * (step - beta + np.float32(1)))
+    name = (seeds ^ step.astype(np.int64).view(np.uint64) * step_apart) & np.uint64(0xFFFFFFFF)
+    return time.view(np.uint32).astype(np.uint64) << np.uint64(32) | name  # positive floats sort like their bits
 
 
 def fingerprints(texts: list[str], samples: int = SAMPLES) -> list[bytes]:
@@ -59,7 +66,11 @@ def fingerprints(texts: list[str], samples: int = SAMPLES) -> list[bytes]:
         if weighted:
             hashes = {word: xxhash.xxh64_intdigest(word) for word, _ in weighted}
             words = np.fromiter((hashes[word] for word, _ in weighted), np.uint64, len(weighted))
-            draws = _draws(words, np.fromiter((n for _, n in weighted), float, len(weighted)), samples)
+            counts = np.fromiter((n for _, n in weighted), np.float32, len(weighted))
+            draws = np.empty((len(weighted), samples), np.uint64)
+            for at in range(0, len(words), DRAWN_WORDS):  # few enough to stay in the processor's cache
+                part = slice(at, at + DRAWN_WORDS)
+                draws[part] = _draws(words[part], counts[part], samples)
         for bag in bags:
             rows = [weighted[x] for x in bag.items()]
             winners = draws[rows].min(axis=0) if rows else np.zeros(samples, np.uint64)
@@ -89,7 +100,8 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = SAM
         made: list[list[bytes]] = [[] for _ in values]
         for at in range(0, len(values[0]), 500):
             parts = [column[at : at + 500] for column in values]
-            distinct = list(dict.fromkeys(text for part in parts for text in part))
+            # the texts of a row side by side: where they are alike, their words are drawn once
+            distinct = list(dict.fromkeys(text for row in zip(*parts) for text in row))
             known = dict(zip(distinct, fingerprints(distinct, samples)))
             for column, part in zip(made, parts):
                 column += [known[text] for text in part]
