@@ -64,12 +64,6 @@ class HiddenMarkovModel:
         seen = np.concatenate([self.frequent_counts, self.ending_tokens]) + 1.0
         return seen / seen.sum()
 
-    def classes(self, words: list[bytes]) -> np.ndarray:
-        known, first = self.frequent.get, len(self.frequent)
-        found = np.fromiter((known(w, -1) for w in words), np.int32, len(words))
-        for at in np.flatnonzero(found < 0).tolist():
-            found[at] = first + _ending(words[at])
-        return found
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -110,19 +104,23 @@ def _by_length(sequences: list[np.ndarray]) -> Iterator[tuple[list[int], np.ndar
 
 
 def _forward(model: HiddenMarkovModel, lengths: np.ndarray, steps: np.ndarray, keep: bool):
-    """Natural log likelihoods; with ``keep`` also each step's state probabilities and scales."""
+    """Natural log likelihoods, or with ``keep`` each step's state probabilities and scales."""
     likelihood = np.zeros(len(lengths))
-    states = np.zeros((*steps.shape, len(model.start)), np.float32) if keep else None
-    scales = np.ones(steps.shape) if keep else None
+    kind = np.float32 if keep else np.float64  # training needs no more
+    first, moves, emit = model.start.astype(kind), model.move.astype(kind), model.emit.astype(kind)
+    states = np.zeros((*steps.shape, len(first)), kind) if keep else None
+    scales = np.ones(steps.shape, kind) if keep else None
     going = np.searchsorted(-lengths, -np.arange(len(steps)), side="left")  # sequences longer than the step
-    now = np.tile(model.start, (len(lengths), 1))
-    for t, many in enumerate(going):
-        now = (now[:many] @ model.move if t else now) * model.emit[steps[t, :many]]
-        scale = now.sum(axis=1)
+    now, ones = np.tile(first, (len(lengths), 1)), np.ones(len(first), kind)
+    for t, many in enumerate(going.tolist()):
+        now = now[:many] @ moves if t else now
+        now *= emit.take(steps[t, :many], axis=0)
+        scale = now @ ones
         now /= scale[:, None]
-        likelihood[:many] += np.log(scale)
         if keep:
             states[t, :many], scales[t, :many] = now, scale
+        else:
+            likelihood[:many] += np.log(scale)
     return likelihood, states, scales, going
 
 
@@ -137,23 +135,26 @@ def log_likelihoods(model: HiddenMarkovModel, sequences: list[np.ndarray]) -> np
 def expected_counts(model: HiddenMarkovModel, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How often the sequences are expected to start in, move between and emit from the states."""
     start, move, emit = np.zeros_like(model.start), np.zeros_like(model.move), np.zeros_like(model.emit)
+    back, emissions = model.move.T.astype(np.float32), model.emit.astype(np.float32)
     for _, lengths, steps in _by_length(sequences):
         _, states, scales, going = _forward(model, lengths, steps, keep=True)
-        after = np.ones((0, len(model.start)))
+        after = np.ones((0, len(start)), np.float32)
         for t in range(len(steps) - 1, -1, -1):
-            now = np.ones((going[t], len(model.start)))
-            if len(after):
-                many = len(after)
-                now[:many] = after @ model.move.T
-                move += model.move * (states[t, :many].T.astype(float) @ after)
-            states[t, : going[t]] *= now
-            after = now * model.emit[steps[t, : going[t]]] / scales[t, : going[t], None]
+            many, more = len(after), going[t]
+            now = np.ones((more, len(start)), np.float32)
+            if many:
+                np.matmul(after, back, out=now[:many])
+                move += states[t, :many].T @ after
+            states[t, :more] *= now
+            now *= emissions.take(steps[t, :more], axis=0)
+            now /= scales[t, :more, None]
+            after = now
         start += states[0].sum(axis=0)
         used = np.arange(len(steps))[:, None] < lengths
-        seen, weight = steps[used], states[used]
+        seen, weight = steps[used], np.ascontiguousarray(states[used].T)
         for state in range(len(start)):
-            emit[:, state] += np.bincount(seen, weight[:, state], len(emit))
-    return start, move, emit
+            emit[:, state] += np.bincount(seen, weight[state], len(emit))
+    return start, move * model.move, emit
 
 
 def improved(model: HiddenMarkovModel, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> HiddenMarkovModel:
@@ -217,16 +218,22 @@ def _vocabulary(counts: DataFrame) -> HiddenMarkovModel:
 def _encode(rows: DataFrame, model: HiddenMarkovModel) -> DataFrame:
     """Each row's classes (16-bit numbers), and the hashes of its words that aren't frequent."""
 
+    frequent = model.frequent
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, first = TaskContext.get().partitionId() << 33, len(model.frequent)
+        number, first = TaskContext.get().partitionId() << 33, len(frequent)
+        known, hashes = dict(frequent), {}
         for batch in batches:
             classes, rare = [], []
             for text in batch.column(2).cast(pa.binary()):
                 words = tokens(text.as_py())
-                found = model.classes(words)
-                classes.append(found.astype("<u2").tobytes())
-                hashes = [xxhash.xxh64_intdigest(words[n], 42) for n in np.flatnonzero(found >= first).tolist()]
-                rare.append(np.array(hashes, np.uint64).view(np.int64))
+                if len(known) > first + COUNTED_WORDS:
+                    known, hashes = dict(frequent), {}
+                for word in set(words).difference(known):
+                    known[word] = first + _ending(word)
+                    hashes[word] = xxhash.xxh64_intdigest(word, 42)
+                classes.append(np.fromiter(map(known.__getitem__, words), "<u2", len(words)).tobytes())
+                rare.append(np.array([hashes[word] for word in words if word in hashes], np.uint64).view(np.int64))
             keys = np.arange(number, number + batch.num_rows)
             number += batch.num_rows
             ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
