@@ -9,6 +9,7 @@ over the sum of the larger ones. So the share of equal samples estimates that si
 
 from __future__ import annotations
 
+import functools
 from collections import Counter
 
 import numpy as np
@@ -19,73 +20,91 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.tables import whole_text
 
-#: Samples of a fingerprint, an even number: the estimate's standard error is at most 0.5 / sqrt(SAMPLES).
+#: Samples of a fingerprint: the estimate's standard error is at most 0.5 / sqrt(SAMPLES).
 SAMPLES = 128
-#: Weighted words whose draws are held at once (about 1 KB each).
-HELD_WORDS = 60_000
-DRAWN_WORDS = 128
+#: Weighted words whose draws a worker holds at most (1 KB each).
+HELD_WORDS = 180_000
+WORDS_AT_ONCE = 256
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit numbers (the finalizer of SplitMix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    """Spread the bits of 32-bit numbers, in place (the finalizer of MurmurHash3)."""
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
+        x ^= x >> np.uint32(shift)
+        x *= np.uint32(factor)
+    x ^= x >> np.uint32(16)
+    return x
 
 
-def _uniform(bits: np.ndarray) -> np.ndarray:
-    """Two numbers between 0 and 1 from each 64-bit number."""
-    halves = bits.view(np.uint32).astype(np.float32)
-    halves += np.float32(0.5)
-    halves *= np.float32(0.9999999 * 2.0**-32)
-    return halves
+def _uniform(seeds: np.ndarray, draw: int) -> np.ndarray:
+    """A number between 0 and 1 for each seed, another one for each ``draw``."""
+    bits = _mix(seeds + np.uint32(draw * 0x9E3779B9 & 0xFFFFFFFF))
+    bits >>= np.uint32(8)
+    numbers = bits.view(np.int32).astype(np.float32)
+    numbers += np.float32(0.5)
+    numbers *= np.float32(2.0**-24)
+    return numbers
+
+
+def _gamma(seeds: np.ndarray, draw: int) -> np.ndarray:
+    """A gamma variable of shape 2: the sum of two exponential ones."""
+    product = _uniform(seeds, draw)
+    product *= _uniform(seeds, draw + 1)
+    return -np.log(product, out=product)
 
 
 def _draws(words: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
     """For each weighted word and sample its time in the race, and below it 32 bits that name the draw."""
-    step_apart = np.uint64(0x9E3779B97F4A7C15)
-    seeds = _mix(words[:, None] + np.arange(1, samples + 1, dtype=np.uint64) * step_apart)
-    more = _mix(seeds + step_apart)
-    first, second = _uniform(seeds), _uniform(more)
-    r = -np.log(first[:, :samples] * first[:, samples:])
-    c = -np.log(second[:, :samples] * second[:, samples:])
-    beta = _uniform(_mix(more[:, : samples // 2] + step_apart))
+    low, high = words.astype(np.uint32), (words >> np.uint64(32)).astype(np.uint32)
+    seeds = _mix(low[:, None] + np.arange(1, samples + 1, dtype=np.uint32) * np.uint32(0x9E3779B9))
+    seeds ^= high[:, None]
+    r, c, beta = _gamma(seeds, 1), _gamma(seeds, 3), _uniform(seeds, 5)
     step = np.floor(np.log(weights)[:, None] / r + beta)
-    time = c * np.exp(-r * (step - beta + np.float32(1)))
-    name = (seeds ^ step.astype(np.int64).view(np.uint64) * step_apart) & np.uint64(0xFFFFFFFF)
-    return time.view(np.uint32).astype(np.uint64) << np.uint64(32) | name  # positive floats sort like their bits
+    time = c * np.exp(r * (beta - step - np.float32(1)))
+    result = np.empty((*seeds.shape, 2), np.uint32)  # little-endian: the time is the upper half
+    result[..., 0] = seeds ^ step.astype(np.int32).view(np.uint32) * np.uint32(0x9E3779B9)
+    result[..., 1] = time.view(np.uint32)  # positive floats sort like their bits
+    return result.view("<u8")[..., 0]
+
+
+class DrawTable:
+    """The draws of the weighted words met last, as texts of a corpus share most of theirs."""
+
+    def __init__(self, samples: int) -> None:
+        self.row: dict[tuple[bytes, int], int] = {}
+        self.draws = np.empty((HELD_WORDS, samples), np.uint64)
+
+    def _add(self, items: list[tuple[bytes, int]]) -> None:
+        first = len(self.row)
+        words = np.fromiter((xxhash.xxh64_intdigest(word) for word, _ in items), np.uint64, len(items))
+        weights = np.fromiter((n for _, n in items), np.float32, len(items))
+        self.draws[first : first + len(items)] = _draws(words, weights, self.draws.shape[1])
+        self.row.update(zip(items, range(first, first + len(items))))
+
+    def winners(self, text: str) -> np.ndarray:
+        """The smallest draw of each sample among all words of the text; zeros without words."""
+        items = list(Counter(text.encode().split()).items())
+        best = np.full(self.draws.shape[1], np.iinfo(np.uint64).max if items else 0, np.uint64)
+        for at in range(0, len(items), WORDS_AT_ONCE):  # few enough to stay in the processor's cache
+            part = items[at : at + WORDS_AT_ONCE]
+            if len(self.row) + len(part) > HELD_WORDS:
+                self.row.clear()
+            if new := [item for item in part if item not in self.row]:
+                self._add(new)
+            rows = np.fromiter(map(self.row.__getitem__, part), np.int64, len(part))
+            np.minimum(best, self.draws[rows].min(axis=0), out=best)
+        return best
+
+
+@functools.lru_cache(maxsize=1)
+def _draw_table(samples: int) -> DrawTable:
+    return DrawTable(samples)
 
 
 def fingerprints(texts: list[str], samples: int = SAMPLES) -> list[bytes]:
     """Two bytes for each sample; all zero for a text without words."""
-    found: list[bytes] = []
-    bags: list[Counter[bytes]] = []
-    weighted: dict[tuple[bytes, int], int] = {}
-
-    def finish() -> None:
-        if weighted:
-            hashes = {word: xxhash.xxh64_intdigest(word) for word, _ in weighted}
-            words = np.fromiter((hashes[word] for word, _ in weighted), np.uint64, len(weighted))
-            counts = np.fromiter((n for _, n in weighted), np.float32, len(weighted))
-            draws = np.empty((len(weighted), samples), np.uint64)
-            for at in range(0, len(words), DRAWN_WORDS):  # few enough to stay in the processor's cache
-                part = slice(at, at + DRAWN_WORDS)
-                draws[part] = _draws(words[part], counts[part], samples)
-        for bag in bags:
-            rows = [weighted[x] for x in bag.items()]
-            winners = draws[rows].min(axis=0) if rows else np.zeros(samples, np.uint64)
-            found.append(winners.astype("<u2").tobytes())
-        bags.clear()
-        weighted.clear()
-
-    for text in texts:
-        bags.append(Counter(text.encode().split()))
-        for x in bags[-1].items():
-            weighted.setdefault(x, len(weighted))
-        if len(weighted) > HELD_WORDS:
-            finish()
-    finish()
-    return found
+    table = _draw_table(samples)
+    return [table.winners(text).astype("<u2").tobytes() for text in texts]
 
 
 def with_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = SAMPLES) -> DataFrame:
