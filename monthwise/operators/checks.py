@@ -44,6 +44,12 @@ def total_surplus(findings: DataFrame) -> int:
     return findings.agg(F.coalesce(F.sum("surplus"), F.lit(0))).first()[0]
 
 
+def require_no_surplus(findings: DataFrame) -> None:
+    """Raise, with the number of surplus rows, when ``duplicate_keys`` found any."""
+    if surplus := total_surplus(findings):
+        raise CheckFailed(f"{surplus} surplus rows repeat a series' date")
+
+
 REQUIRED_EXTRACT_COLUMNS = ("year", "month", "naics_code", "kind_of_business", "sales")
 
 

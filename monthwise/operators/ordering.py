@@ -38,5 +38,4 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     return (
         ranked.withColumn(name, (F.element_at(offset, F.col("_part")) + position + 1).cast("bigint"))
         .drop("_part", "_mono")
-        .orderBy(name)
     )

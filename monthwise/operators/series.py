@@ -26,7 +26,7 @@ from monthwise.functions.numbers import percent_change, ratio
 from monthwise.functions.text import label_column_name, label_key
 from monthwise.operators.checks import fail_when
 from monthwise.operators.ordering import global_row_number
-from monthwise.sources.tables import literal_rows
+from monthwise.sources.tables import literal_rows, run_folder, write_once
 
 DATE, LABEL, SALES = "sales_date", "kind_of_business", "sales"
 
@@ -316,7 +316,9 @@ def all_series_annual_totals(sales: DataFrame) -> DataFrame:
 
 
 def all_series_growth(sales: DataFrame) -> DataFrame:
-    totals = all_series_annual_totals(sales)
+    """Growth of every series between the table's first and last year with sales."""
+    folder = run_folder(sales.sparkSession, "all_series_growth")
+    totals = write_once(all_series_annual_totals(sales), folder, "totals")
     first, last = _endpoints(totals)
     return _growth(totals, [LABEL], first, last)
 

@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from monthwise.operators import series as S
 from monthwise.operators import summaries
-from monthwise.operators.checks import missing_series, require_empty
-from monthwise.sources.tables import read_table
+from monthwise.operators.checks import (
+    constraint_violations,
+    duplicate_keys,
+    missing_series,
+    require_empty,
+    require_no_surplus,
+    total_surplus,
+)
+from monthwise.sources.tables import literal_rows, read_table, run_folder, write_once
 
 SALES_TABLE = "monthly_retail_sales"
 GROUPS_TABLE = "analysis_groups"
@@ -111,7 +118,11 @@ def annual_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.monthly_pivot(sales_table(spark, data_dir), group_labels(spark, data_dir, GROWTH_TRIO))
+    """One column per selected series; fails, with their number, when rows share a series' date."""
+    sales, labels = sales_table(spark, data_dir), group_labels(spark, data_dir, GROWTH_TRIO)
+    observed = S.selected_rows(sales, labels).where(F.col(S.SALES).isNotNull())
+    require_no_surplus(duplicate_keys(observed, ["position", S.DATE]))
+    return S.monthly_pivot(sales, labels)
 
 
 def total_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +134,17 @@ def growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_series_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.all_series_rolling_trend(sales_table(spark, data_dir)).rows
+    """The trend of every series; those left out are listed in the run folder's ``excluded``."""
+    result = S.all_series_rolling_trend(sales_table(spark, data_dir))
+    write_once(result.excluded, run_folder(spark, "all_series_rolling_trend"), "excluded")
+    return result.rows
 
 
 def all_series_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.all_series_pct_change(sales_table(spark, data_dir)).rows
+    """The changes of every series; those left out are listed in the run folder's ``excluded``."""
+    result = S.all_series_pct_change(sales_table(spark, data_dir))
+    write_once(result.excluded, run_folder(spark, "all_series_pct_change"), "excluded")
+    return result.rows
 
 
 def all_series_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,24 +192,21 @@ def approx_business_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated (date, label) keys of the published table, exact comparison, before pivots."""
-    from monthwise.operators.checks import duplicate_keys
+    """Repeated (date, label) keys of the published table, exact comparison, before pivots.
 
-    return duplicate_keys(sales_table(spark, data_dir), ["sales_date", "kind_of_business"])
+    The run folder's ``total`` holds the number of surplus rows over all keys."""
+    folder = run_folder(spark, "duplicate_key_check")
+    findings = duplicate_keys(sales_table(spark, data_dir), ["sales_date", "kind_of_business"])
+    findings = write_once(findings, folder, "findings")
+    write_once(literal_rows(spark, "total_surplus bigint", [(total_surplus(findings),)]), folder, "total")
+    return findings
 
 
-def require_unique_series_dates(spark: SparkSession, data_dir: str) -> int:
-    """Total surplus of repeated (date, label) keys; fails when above zero."""
-    from monthwise.operators.checks import CheckFailed, total_surplus
-
-    surplus = total_surplus(duplicate_key_check(spark, data_dir))
-    if surplus > 0:
-        raise CheckFailed(f"{surplus} surplus rows share a (date, label) key")
-    return surplus
+def require_unique_series_dates(spark: SparkSession, data_dir: str) -> None:
+    """Fail, with the number of surplus rows, when rows of the published table share a (date, label) key."""
+    require_no_surplus(duplicate_key_check(spark, data_dir))
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the published table breaking each column rule and the unique key."""
-    from monthwise.operators.checks import constraint_violations
-
     return constraint_violations(sales_table(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from monthwise.operators import sheets as W
 from monthwise.sources import csv_files
-from monthwise.sources.tables import read_table, run_folder
+from monthwise.sources.tables import read_table, run_folder, write_once
 
 CELLS_TABLE = "sheet_cells"
 
@@ -21,7 +21,10 @@ def cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_sheet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.year_sheets(cell_table(spark, data_dir))
+    """The year sheets of each workbook; the others are listed in the run folder's ``skipped``."""
+    cells = cell_table(spark, data_dir)
+    write_once(W.skipped_sheets(cells), run_folder(spark, "year_sheet_filter"), "skipped")
+    return W.year_sheets(cells)
 
 
 def skipped_sheet_report(spark: SparkSession, data_dir: str) -> DataFrame:

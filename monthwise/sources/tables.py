@@ -48,6 +48,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
+def write_once(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``folder`` and return what was written.
+
+    For reports, and for results that several later steps read: none of them computes it again.
+    """
+    df.write.parquet(f"{folder}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+
 def literal_rows(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """A small table of literal rows, built on the JVM side (no Python worker or RDD).
 

@@ -7,8 +7,8 @@ the latest ``file_time`` wins per key (ties to the higher ``line_no``). The resu
 depend on arrival order or batching, and a restart resumes from the stream checkpoint
 without loss or repeats (see :mod:`monthwise.streaming.batch_log`).
 
-Each batch rewrites the latest-value table as a new version. That is simple and safe on
-plain Parquet; on a table format with MERGE the same step would touch only changed keys.
+The latest-value table has one folder per year. A batch writes new folders for the years it
+touches and a list of the current folder of every year; the other years' folders are reused.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from monthwise.operators import extract as X
 from monthwise.operators import publish as P
+from monthwise.sources.tables import literal_rows
 from monthwise.streaming.batch_log import BatchLog
 
 EXTRACT_SCHEMA = (
@@ -31,6 +32,8 @@ LATEST_SCHEMA = (
 QUARANTINE_SCHEMA = (
     "source_file string, file_time timestamp, rows bigint, null_sales bigint, accepted boolean, reason string"
 )
+#: For each year the batch and attempt that wrote its current folder.
+CURRENT_SCHEMA = "year int, batch_id bigint, attempt string"
 LATEST_COLUMNS = [c.split()[0] for c in LATEST_SCHEMA.split(", ")]
 KEY = ["sales_date", "naics_code", "kind_of_business"]
 RESULT_COLUMNS = [*X.LOAD_COLUMNS, "source_file"]
@@ -44,18 +47,33 @@ def merge_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
         attempt = log.new_attempt()
         log.write(audit.filter(~F.col("accepted")), "quarantine", batch_id, attempt)
         accepted = X.accepted_lines(typed, audit).select(*LATEST_COLUMNS)
-        previous = log.read_last("latest", LATEST_SCHEMA, before=batch_id)
-        # Only years the batch touches are re-merged; the others are copied without a shuffle.
+        current = current_years(log, before=batch_id)
         touched = P.touched_years(accepted)
-        changed = previous.filter(F.col("year").isin(touched))
-        kept = previous.filter(~F.col("year").isin(touched)) if touched else previous
-        latest = kept.unionByName(X.latest_per_key(changed.unionByName(accepted), KEY))
-        log.write(latest, "latest", batch_id, attempt)
+        if touched:
+            previous = read_years(log, {y: current[y] for y in touched if y in current})
+            latest = X.latest_per_key(previous.unionByName(accepted), KEY).withColumn("_year", F.col("year"))
+            # whole years in few files; adaptive execution splits a large one
+            latest.hint("rebalance", "_year").write.partitionBy("_year").parquet(log.folder("latest", batch_id, attempt))
+        current |= {year: (batch_id, attempt) for year in touched}
+        log.write(literal_rows(log.spark, CURRENT_SCHEMA, [(y, *at) for y, at in current.items()]), "current", batch_id, attempt)
         log.commit(batch_id, attempt)
     finally:
         typed.unpersist()
 
 
+def current_years(log: BatchLog, before: int | None = None) -> dict[int, tuple[int, str]]:
+    """The batch and attempt that wrote each year last: at most one entry per calendar year."""
+    return {r["year"]: (r["batch_id"], r["attempt"]) for r in log.read_last("current", CURRENT_SCHEMA, before).collect()}
+
+
+def read_years(log: BatchLog, years: dict[int, tuple[int, str]]) -> DataFrame:
+    """The latest-value rows of some years, given where each lies."""
+    if not years:
+        return literal_rows(log.spark, LATEST_SCHEMA, [])
+    folders = [f"{log.folder('latest', *at)}/_year={year}" for year, at in years.items()]
+    return log.spark.read.schema(LATEST_SCHEMA).parquet(*folders)
+
+
 def run(spark: SparkSession, landing: str, root: str, files_per_batch: int | None = None) -> None:
     """Process every file now in ``landing`` (Parquet files of extract lines) and stop.
 
@@ -77,7 +95,8 @@ def run(spark: SparkSession, landing: str, root: str, files_per_batch: int | Non
 
 def latest(spark: SparkSession, root: str) -> DataFrame:
     """The current latest-value table."""
-    return BatchLog(spark, root).read_last("latest", LATEST_SCHEMA).select(*RESULT_COLUMNS)
+    log = BatchLog(spark, root)
+    return read_years(log, current_years(log)).select(*RESULT_COLUMNS)
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:

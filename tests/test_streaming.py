@@ -1,5 +1,6 @@
 """Streaming ingest: results equal the batch jobs, whatever the batching, across restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from monthwise.operators import extract as X
 from monthwise.plans.workbook_jobs import FileIngest
 from monthwise.streaming import extract_latest, workbook_ingest
+from monthwise.streaming.batch_log import BatchLog
 from tests.test_sheets import LAYOUT
 from tests.test_workbook import make_xlsx
 
@@ -48,6 +50,23 @@ def test_extract_stream_restart_and_batching(spark, sf001):
     assert sorted(map(repr, extract_latest.latest(spark, f"{together}/state").collect())) == expected
 
 
+def test_a_year_without_new_rows_keeps_its_folder(spark):
+    """Two made-up deliveries: the second revises one year, adds one, and leaves one alone."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    first = [("2020", "Jan", "1.0"), ("2021", "Jan", "2.0")]
+    second = [("2021", "Jan", "3.0"), ("2022", "Feb", "4.0")]
+    log, seen = BatchLog(spark, f"{root}/state"), []
+    for n, lines in enumerate((first, second)):
+        rows = [(f"{n}.csv", dt.datetime(2024, 1, 1 + n), i + 2, y, m, "44", "Bakeries", v) for i, (y, m, v) in enumerate(lines)]
+        spark.createDataFrame(rows, extract_latest.EXTRACT_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+        extract_latest.run(spark, f"{root}/landing", f"{root}/state")
+        seen.append(extract_latest.current_years(log))
+    assert set(seen[0]) == {2020, 2021} and set(seen[1]) == {2020, 2021, 2022}
+    assert seen[1][2020] == seen[0][2020] and seen[1][2021] != seen[0][2021]
+    found = {(r["year"], float(r["sales"])) for r in extract_latest.latest(spark, f"{root}/state").collect()}
+    assert found == {(2020, 1.0), (2021, 3.0), (2022, 4.0)}
+
+
 def test_workbook_stream_appends_each_workbook_once(spark):
     root = tempfile.mkdtemp(prefix="wb-stream-")
     landing = os.path.join(root, "landing")
