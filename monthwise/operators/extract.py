@@ -8,12 +8,12 @@ lines (a file delivered twice) count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.calendar import month_abbreviation, month_name, month_number, period_date
 from monthwise.functions.numbers import amount, amount_out_of_range, strict_year
-from monthwise.functions.text import is_blank, missing_to_null, strip
+from monthwise.functions.text import is_blank, label_key, missing_to_null, strip
 
 LINE = ["source_file", "file_time", "line_no"]
 BATCH = ["source_file", "file_time"]
@@ -152,3 +152,21 @@ def latest_per_key(rows: DataFrame, key: list[Column | str]) -> DataFrame:
     picked = rows.groupBy(*key).agg(latest.alias("_w"))
     return picked.select(*[F.col(f"_w.v_{c}").alias(c) for c in value_cols])
 
+
+
+def revision_history(rows: DataFrame) -> DataFrame:
+    """Every figure delivered per natural key with the time it was valid.
+
+    ``rows`` are typed lines of accepted file versions. Of the lines that deliver a key at one time
+    the highest line number counts, then the later file name. A delivery that repeats the figure
+    before it adds nothing; any other one ends that figure's validity and starts its own.
+    """
+    key = ["sales_date", "naics_code", "_key"]
+    last = F.max(F.struct("line_no", "source_file", "kind_of_business", "sales")).alias("_last")
+    figures = rows.groupBy(*key[:2], label_key("kind_of_business").alias("_key"), "file_time").agg(last)
+    figures = figures.select(*key, F.col("file_time").alias("valid_from"), "_last.*")
+    in_time = Window.partitionBy(*key).orderBy("valid_from")
+    repeats = (F.row_number().over(in_time) > 1) & F.lag("sales").over(in_time).eqNullSafe(F.col("sales"))
+    changes = figures.withColumn("_repeats", repeats).filter(~F.col("_repeats"))
+    valid_to = F.lead("valid_from").over(in_time).alias("valid_to")
+    return changes.select("sales_date", "naics_code", "kind_of_business", "sales", "source_file", "valid_from", valid_to)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.numbers import percent_change, ratio
 from monthwise.functions.text import label_column_name, label_key
-from monthwise.operators.checks import fail_when
+from monthwise.operators.checks import CheckFailed, fail_when
 from monthwise.operators.ordering import global_row_number
 from monthwise.sources.tables import literal_rows, run_folder, write_once
 
@@ -266,13 +266,17 @@ def _excluded(per_date: DataFrame, names: DataFrame) -> DataFrame:
     return repeated.join(names, "series").select(LABEL, DATE, F.col("_n").alias("rows_on_date"))
 
 
+def _single_valued(per_date: DataFrame) -> DataFrame:
+    """The observed dates of the series that never hold two non-NULL rows on one date."""
+    worst = F.max("_n").over(Window.partitionBy("series"))
+    return per_date.withColumn("_max_n", worst).filter((F.col("_max_n") <= 1) & (F.col("_n") == 1))
+
+
 def all_series_rolling_trend(sales: DataFrame, n: int = 12) -> SeriesResult:
     """Trailing ``n``-observation mean of every series that has one value per date."""
     per_date = _per_series_date(sales)
     names = series_names(sales)
-    worst = F.max("_n").over(Window.partitionBy("series"))
-    kept = per_date.withColumn("_max_n", worst).filter((F.col("_max_n") <= 1) & (F.col("_n") == 1))
-    rolled = _observed_rolling(kept, ["series"], n, f"rolling_{n}")
+    rolled = _observed_rolling(_single_valued(per_date), ["series"], n, f"rolling_{n}")
     rows = rolled.join(names, "series").select(LABEL, DATE, SALES, f"rolling_{n}")
     return SeriesResult(rows, _excluded(per_date, names))
 
@@ -306,6 +310,63 @@ def all_series_pct_change(sales: DataFrame) -> SeriesResult:
     return SeriesResult(rows, _excluded(per_date, names))
 
 
+def all_series_yoy_change(sales: DataFrame) -> SeriesResult:
+    """Percent change of every observed month from the same month and day a year earlier.
+
+    Dates are numbered year * 10000 + month * 100 + day, so the date a year earlier is the one
+    numbered 10000 less: a window frame of that single number finds it without a join.
+    """
+    per_date = _per_series_date(sales)
+    names = series_names(sales)
+    number = F.year(DATE) * 10000 + F.month(DATE) * 100 + F.day(DATE)
+    year_ago = F.max(SALES).over(Window.partitionBy("series").orderBy(number).rangeBetween(-10000, -10000))
+    rows = _single_valued(per_date).withColumn("sales_year_ago", year_ago).join(names, "series")
+    change = percent_change(F.col(SALES), F.col("sales_year_ago")).alias("yoy_pct")
+    return SeriesResult(rows.select(LABEL, DATE, SALES, "sales_year_ago", change), _excluded(per_date, names))
+
+
+def seasonal_adjustment(sales: DataFrame) -> SeriesResult:
+    """Every series' trend, the seasonal factor of each month and the sales without it.
+
+    ``trend`` is the centred mean over a year: 13 calendar months, the outermost two at half weight,
+    NULL unless all are observed. A month's index is the mean of sales / trend over the years, where
+    the trend is positive; its factor is the index relative to the mean of all twelve. Factors and
+    adjusted sales are NULL for a series in which an index is missing or not positive. All steps are
+    windows over one partitioning by series, whose size the calendar bounds.
+    """
+    per_date = _per_series_date(sales)
+    names = series_names(sales)
+    series = Window.partitionBy("series")
+    by_month = series.orderBy(F.year(DATE) * 12 + F.month(DATE))
+    wide, inner = by_month.rangeBetween(-6, 6), by_month.rangeBetween(-5, 5)
+    doubled = (F.sum(SALES).over(wide) + F.sum(SALES).over(inner)).cast("double")
+    rows = _single_valued(per_date).withColumn("trend", F.when(F.count(SALES).over(wide) == 13, doubled / 24.0))
+    rows = rows.withColumn("_ratio", F.when(F.col("trend") > 0, F.col(SALES).cast("double") / F.col("trend")))
+    means = [F.avg(F.when(F.month(DATE) == m, F.col("_ratio"))).over(series) for m in range(1, 13)]
+    rows = rows.withColumn("_index", F.array(*means))
+    mean = F.aggregate("_index", F.lit(0.0), lambda total, x: total + x) / 12.0
+    factor = F.when(F.forall("_index", lambda x: x > 0), F.element_at("_index", F.month(DATE)) / mean)
+    rows = rows.withColumn("seasonal_factor", factor).join(names, "series")
+    adjusted = (F.col(SALES).cast("double") / F.col("seasonal_factor")).alias("adjusted_sales")
+    return SeriesResult(
+        rows.select(LABEL, DATE, SALES, "trend", "seasonal_factor", adjusted), _excluded(per_date, names)
+    )
+
+
+def annual_share(sales: DataFrame, total: str) -> DataFrame:
+    """Every series' yearly sales as a percentage of the series ``total`` in the same year.
+
+    Fails when ``total`` has no sales at all. Its yearly sums, one row per calendar year, are
+    taken first and joined as literal rows.
+    """
+    sums = annual_totals(sales, [total]).select("year", "yearly_sales").collect()
+    if not sums:
+        raise CheckFailed(f"the total series {total!r} has no observed sales")
+    totals = literal_rows(sales.sparkSession, "year int, _total decimal(28,2)", [tuple(row) for row in sums])
+    share = (ratio(F.col("yearly_sales"), F.col("_total")) * 100.0).alias("share_pct")
+    return all_series_annual_totals(sales).join(totals, "year", "left").select("year", LABEL, "yearly_sales", share)
+
+
 def all_series_annual_totals(sales: DataFrame) -> DataFrame:
     """Exact yearly totals of every series, spellings and codes added together."""
     per_year = sales.groupBy(label_key(LABEL).alias("series"), "year").agg(

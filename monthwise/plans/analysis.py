@@ -147,6 +147,25 @@ def all_series_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.rows
 
 
+def series_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes against the year before; series left out are listed in the run folder's ``excluded``."""
+    result = S.all_series_yoy_change(sales_table(spark, data_dir))
+    write_once(result.excluded, run_folder(spark, "series_yoy_change"), "excluded")
+    return result.rows
+
+
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales without their yearly pattern; series left out are listed in the run folder's ``excluded``."""
+    result = S.seasonal_adjustment(sales_table(spark, data_dir))
+    write_once(result.excluded, run_folder(spark, "seasonal_adjustment"), "excluded")
+    return result.rows
+
+
+def annual_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' yearly share of the headline series."""
+    return S.annual_share(sales_table(spark, data_dir), exact_labels(spark, data_dir, HEADLINE, 1)[0])
+
+
 def all_series_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series left out of the every-series analyses (rolling trend, percent change), with
     each date on which they hold more than one non-NULL row."""

@@ -287,3 +287,42 @@ ALL_SERIES_EXCLUSIONS_SQL = f"""
 WITH {_SERIES}
 SELECT names.name AS kind_of_business, sales_date, n AS rows_on_date FROM per JOIN names USING (k) WHERE n > 1
 """
+
+SERIES_YOY_CHANGE_SQL = f"""
+WITH {_SERIES},
+kept AS (SELECT * FROM per WHERE n = 1 AND k NOT IN (SELECT k FROM bad))
+SELECT names.name AS kind_of_business, a.sales_date, a.sales, b.sales AS sales_year_ago,
+       ({_ratio('a.sales', 'b.sales')} - 1) * 100 AS yoy_pct
+FROM kept a JOIN names USING (k)
+LEFT JOIN kept b ON b.k = a.k AND year(b.sales_date) = year(a.sales_date) - 1
+  AND month(b.sales_date) = month(a.sales_date) AND day(b.sales_date) = day(a.sales_date)
+"""
+
+SEASONAL_ADJUSTMENT_SQL = f"""
+WITH {_SERIES},
+kept AS (SELECT * FROM per WHERE n = 1 AND k NOT IN (SELECT k FROM bad)),
+near AS (SELECT a.k, a.sales_date, a.sales, b.sales AS other,
+                abs(date_diff('month', a.sales_date, b.sales_date)) AS gap
+         FROM kept a JOIN kept b ON b.k = a.k
+           AND b.sales_date BETWEEN a.sales_date - INTERVAL 6 MONTH AND a.sales_date + INTERVAL 6 MONTH),
+trends AS (SELECT k, sales_date, any_value(sales) AS sales,
+                  CASE WHEN count(*) = 13
+                       THEN sum(CAST(other AS DOUBLE) * CASE WHEN gap = 6 THEN 0.5 ELSE 1 END) / 12 END AS trend
+           FROM near GROUP BY k, sales_date),
+indices AS (SELECT k, month(sales_date) AS m, avg(CAST(sales AS DOUBLE) / trend) AS i
+            FROM trends WHERE trend > 0 GROUP BY ALL),
+usable AS (SELECT k, avg(i) AS mean FROM indices GROUP BY k HAVING count(*) = 12 AND min(i) > 0)
+SELECT names.name AS kind_of_business, sales_date, sales, trend, i / mean AS seasonal_factor,
+       CAST(sales AS DOUBLE) / (i / mean) AS adjusted_sales
+FROM trends JOIN names USING (k) LEFT JOIN usable USING (k)
+LEFT JOIN indices ON indices.k = usable.k AND indices.m = month(sales_date)
+"""
+
+ANNUAL_SHARE_SQL = f"""
+WITH t AS ({ALL_SERIES_ANNUAL_TOTALS_SQL}),
+total AS (SELECT t.year, t.yearly_sales AS whole FROM t
+          WHERE {_key('t.kind_of_business')} = (SELECT {_key('kind_of_business')} FROM analysis_groups
+                                                WHERE group_name = 'headline'))
+SELECT t.year, kind_of_business, yearly_sales, {_ratio('yearly_sales', 'whole')} * 100 AS share_pct
+FROM t LEFT JOIN total USING (year)
+"""

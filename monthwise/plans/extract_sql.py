@@ -133,3 +133,20 @@ SELECT source_file, file_time, sales_date, year, month,
        naics_code, kind_of_business, sales
 FROM keyed JOIN audit USING (source_file, file_time) WHERE audit.reason IS NULL
 """
+
+ACCEPTED = f"""{_TYPED},
+accepted AS (SELECT k.*, lower(strip_accents(kind_of_business)) AS label
+             FROM keyed k JOIN audit USING (source_file, file_time) WHERE audit.reason IS NULL)"""
+
+REVISION_HISTORY_SQL = f"""
+WITH {ACCEPTED},
+figures AS (SELECT * FROM accepted
+            QUALIFY row_number() OVER (PARTITION BY sales_date, naics_code, label, file_time
+                                       ORDER BY line_no DESC, source_file DESC) = 1),
+changes AS (SELECT * FROM figures
+            WINDOW w AS (PARTITION BY sales_date, naics_code, label ORDER BY file_time)
+            QUALIFY row_number() OVER w = 1 OR sales IS DISTINCT FROM lag(sales) OVER w)
+SELECT sales_date, naics_code, kind_of_business, sales, source_file, file_time AS valid_from,
+       lead(file_time) OVER (PARTITION BY sales_date, naics_code, label ORDER BY file_time) AS valid_to
+FROM changes
+"""

@@ -2,6 +2,8 @@
 determined by their input (ids and load times are not, so jobs adding them have none).
 """
 
+from monthwise.plans.extract_sql import ACCEPTED
+
 LOAD_BATCH_SQL = """
 SELECT sales_date, CAST(year AS INT) AS year, CAST(month AS INT) AS month, month_name, naics_code,
        kind_of_business, sales
@@ -67,3 +69,19 @@ FROM monthly_retail_sales
 WHERE year = (SELECT max(year) FROM monthly_retail_sales)
 GROUP BY year, month, month_name
 """
+
+REFRESH_CHANGE_LOG_SQL = f"""
+WITH {ACCEPTED},
+batch AS (SELECT * FROM accepted
+          WHERE coalesce(length(naics_code), 0) <= 30 AND length(kind_of_business) <= 255
+          QUALIFY row_number() OVER (PARTITION BY sales_date, naics_code, label
+                                     ORDER BY file_time DESC, line_no DESC, source_file DESC) = 1),
+published AS (SELECT *, lower(strip_accents(kind_of_business)) AS label FROM monthly_retail_sales)
+SELECT coalesce(p.sales_date, b.sales_date) AS sales_date, coalesce(p.naics_code, b.naics_code) AS naics_code,
+       coalesce(p.kind_of_business, b.kind_of_business) AS kind_of_business,
+       CASE WHEN p.label IS NULL THEN 'added' WHEN b.label IS NULL THEN 'removed' ELSE 'revised' END AS change,
+       p.sales AS old_sales, b.sales AS new_sales
+FROM published p FULL JOIN batch b ON p.sales_date = b.sales_date AND p.label = b.label
+  AND coalesce(p.naics_code, '<none>') = coalesce(b.naics_code, '<none>')
+WHERE p.label IS NULL OR b.label IS NULL OR p.sales IS DISTINCT FROM b.sales
+"""

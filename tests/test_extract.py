@@ -105,3 +105,33 @@ def test_release_merge_updates_adds_and_repeats(spark):
     assert by_date[3]["sales_id"] > 2
     again = P.merge_by_key(spark.createDataFrame(merged, P.PUBLISHED_SCHEMA), updates).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, merged))
+
+
+def test_history_keeps_changes_and_returns_but_not_repeats(spark):
+    def delivery(name, day, *rows):
+        return _lines(spark, name, dt.datetime(2026, 1, day), [("2025", "Jan", "NULL", *r) for r in rows])
+
+    lines = delivery("a.csv", 1, ("Cafes", "5")).union(delivery("b.csv", 2, ("CAF\u00c9S", "5.00")))
+    lines = lines.union(delivery("c.csv", 3, ("Cafes", "NULL"))).union(delivery("d.csv", 4, ("cafes", "5")))
+    lines = lines.union(delivery("e.csv", 5, ("Cafes", "1"), ("Cafes", "2")))  # repeats its key: rejected
+    lines = lines.union(delivery("d.csv", 4, ("cafes", "5")))  # delivered twice
+    typed = X.typed_lines(lines)
+    got = X.revision_history(X.accepted_lines(typed, X.batch_audit(typed))).orderBy("valid_from").collect()
+    assert [(r["source_file"], r["sales"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day) for r in got] == [
+        ("a.csv", Decimal("5.00"), 1, 3), ("c.csv", None, 3, 4), ("d.csv", Decimal("5.00"), 4, None)]
+
+
+def test_refresh_changes_lists_what_a_new_batch_would_alter(spark):
+    import pytest
+
+    def table(*rows):
+        schema = "sales_date date, naics_code string, kind_of_business string, sales decimal(18,2)"
+        return spark.createDataFrame([(dt.date(2025, 1, 1), c, k, v and Decimal(v)) for c, k, v in rows], schema)
+
+    published = table((None, "Same", "1"), (None, "Gone", None), ("44", "Revised", "1"), (None, "Unknown", None))
+    batch = table((None, "SAME", "1"), ("44", "revised", None), ("45", "Revised", "3"), (None, "unknown", None))
+    got = {tuple(r)[1:] for r in P.refresh_changes(published, batch).collect()}
+    assert got == {(None, "Gone", "removed", None, None), ("44", "Revised", "revised", Decimal(1), None),
+                   ("45", "Revised", "added", None, Decimal(3))}
+    with pytest.raises(Exception, match="two rows share"):
+        P.refresh_changes(published.union(table((None, "gone", "2"))), batch).collect()

@@ -144,3 +144,45 @@ def test_all_series_excludes_repeated_dates(spark, panel):
     result = S.all_series_pct_change(panel.unionByName(extra))
     assert {r["kind_of_business"] for r in result.rows.collect()} == {"B"}
     assert {r["kind_of_business"] for r in result.excluded.collect()} == {"A"}
+
+
+def _sales(spark, rows):
+    """Rows of (label, year, month, sales), each on the first of its month."""
+    full = [(dt.date(y, m, 1), y, m, "", None, label, v) for label, y, m, v in rows]
+    df = spark.createDataFrame(full, SCHEMA.replace("decimal(18,2)", "double"))
+    return df.withColumn("sales", df["sales"].cast("decimal(18,2)"))
+
+
+def test_change_from_a_year_earlier_ignores_neighbouring_months(spark):
+    rows = [("A", 2020, 1, 100.0), ("A", 2020, 3, 0.0), ("A", 2021, 1, 150.0), ("A", 2021, 2, 9.0),
+            ("A", 2021, 3, -5.0), ("A", 2022, 3, None), ("A", 2023, 3, 7.0), ("B", 2020, 1, 1.0), ("b", 2020, 1, 2.0)]
+    result = S.all_series_yoy_change(_sales(spark, rows))
+    got = {(r["sales_date"].year, r["sales_date"].month): r["yoy_pct"] for r in result.rows.collect()}
+    assert got == {(2020, 1): None, (2020, 3): None, (2021, 1): 50.0, (2021, 2): None, (2021, 3): -math.inf,
+                   (2023, 3): None}
+    assert [(r[0], r["rows_on_date"]) for r in result.excluded.collect()] == [("B", 2)]
+
+
+def test_seasonal_adjustment_removes_a_pure_yearly_pattern(spark):
+    # December sells twice the level of 120, January nothing beyond half of it
+    pattern = [60.0] + [120.0] * 10 + [180.0]
+    rows = [("A", y, m, pattern[m - 1]) for y in (2020, 2021, 2022) for m in range(1, 13)]
+    rows += [("Short", 2020, m, 10.0) for m in range(1, 13)]
+    got = S.seasonal_adjustment(_sales(spark, rows)).rows.collect()
+    a = [r for r in got if r[0] == "A"]
+    assert len(a) == 36 and all(math.isclose(r["adjusted_sales"], 120.0) for r in a)
+    assert sum(r["trend"] is None for r in a) == 12
+    assert all(math.isclose(r["trend"], 120.0) for r in a if r["trend"] is not None)
+    assert all(r["seasonal_factor"] is None and r["adjusted_sales"] is None for r in got if r[0] == "Short")
+
+
+def test_annual_share_of_a_total(spark):
+    from monthwise.operators.checks import CheckFailed
+
+    sales = _sales(spark, [("Total", 2020, 1, 200.0), ("total", 2020, 2, 200.0), ("A", 2020, 5, 100.0),
+                           ("A", 2021, 1, 3.0), ("Total", 2022, 1, 0.0), ("A", 2022, 1, 3.0), ("C", 2020, 1, None)])
+    got = {(r["year"], r["kind_of_business"]): r["share_pct"] for r in S.annual_share(sales, "TOTAL").collect()}
+    assert got == {(2020, "Total"): 100.0, (2020, "A"): 25.0, (2021, "A"): None, (2022, "Total"): None,
+                   (2022, "A"): math.inf}
+    with pytest.raises(CheckFailed):
+        S.annual_share(sales, "C")
