@@ -13,6 +13,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,12 @@ from monthwise.llm.tables import materialize, whole_text
 from monthwise.sources.tables import run_folder
 
 END_OF_TEXT = 1
+#: How the vocabulary writes a space.
+SPACE = "\u0120"
 #: Words whose tokens a worker remembers at most (about 100 MB).
 REMEMBERED_WORDS = 400_000
+TEXTS_AT_ONCE = 50
+WORDS_AT_ONCE = 100
 
 
 class WordTokenizer:
@@ -41,23 +46,34 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens_word[[n for token, n in vocabulary.items() if token.startswith(SPACE)]] = True
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Tokenize words side by side; each one's tokens begin at the one that holds its space."""
+        for some in batched(words, WORDS_AT_ONCE):
+            ids = self._encode(" " + " ".join(some))
+            cuts = [*(4 * np.flatnonzero(self.opens_word[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            self.known.update(zip(some, [data[a:b] for a, b in pairwise(cuts)], strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        for text in texts:
-            first, *words = text.split(" ")
-            new = [word for word in set(words) if word not in self.known]
-            apart = [word for word in new if word and not word[0].isspace() and not word[-1].isspace()]
-            if len(apart) < len(new) or first[-1:].isspace() or (words and not first):
-                yield np.frombuffer(self._encode([text])[0], "<u4")
-                continue
-            self.known.update(zip(new, self._encode([" " + word for word in new])))
-            yield np.frombuffer(self._encode([first])[0] + b"".join(map(self.known.__getitem__, words)), "<u4")
+        for some in batched(texts, TEXTS_AT_ONCE):
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known.clear()
+            split = [text.split(" ") for text in some]
+            new = set().union(*(words[1:] for words in split)).difference(self.known)
+            self._learn([word for word in new if word and not word[0].isspace() and not word[-1].isspace()])
+            for text, (first, *words) in zip(some, split):
+                found = list(map(self.known.get, words))
+                if None in found or first[-1:].isspace() or (words and not first):
+                    yield self._encode(text)
+                else:
+                    yield np.frombuffer(self._encode(first).tobytes() + b"".join(found), "<u4")
 
 
 @functools.lru_cache(maxsize=1)
