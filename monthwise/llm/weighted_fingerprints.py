@@ -36,20 +36,30 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _uniform(seeds: np.ndarray, draw: int) -> np.ndarray:
-    """A number between 0 and 1 for each seed, another one for each ``draw``."""
-    bits = _mix(seeds + np.uint32(draw * 0x9E3779B9 & 0xFFFFFFFF))
-    bits >>= np.uint32(8)
+def _bits(seeds: np.ndarray, draw: int) -> np.ndarray:
+    """32 random bits for each seed, others for each ``draw``."""
+    return _mix(seeds + np.uint32(draw * 0x9E3779B9 & 0xFFFFFFFF))
+
+
+def _unit(bits: np.ndarray) -> np.ndarray:
+    """Numbers below 2 ** 24 as floats, half a step up: none is zero."""
     numbers = bits.view(np.int32).astype(np.float32)
     numbers += np.float32(0.5)
-    numbers *= np.float32(2.0**-24)
     return numbers
 
 
+def _uniform(seeds: np.ndarray, draw: int) -> np.ndarray:
+    """A number between 0 and 1 for each seed."""
+    return _unit(_bits(seeds, draw) >> np.uint32(8)) * np.float32(2.0**-24)
+
+
 def _gamma(seeds: np.ndarray, draw: int) -> np.ndarray:
-    """A gamma variable of shape 2: the sum of two exponential ones."""
-    product = _uniform(seeds, draw)
-    product *= _uniform(seeds, draw + 1)
+    """A gamma variable of shape 2: the sum of two exponential ones, each from half of the bits."""
+    bits = _bits(seeds, draw)
+    product = _unit(bits >> np.uint32(16))
+    bits &= np.uint32(0xFFFF)
+    product *= _unit(bits)
+    product *= np.float32(2.0**-32)
     return -np.log(product, out=product)
 
 
@@ -58,7 +68,7 @@ def _draws(words: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
     low, high = words.astype(np.uint32), (words >> np.uint64(32)).astype(np.uint32)
     seeds = _mix(low[:, None] + np.arange(1, samples + 1, dtype=np.uint32) * np.uint32(0x9E3779B9))
     seeds ^= high[:, None]
-    r, c, beta = _gamma(seeds, 1), _gamma(seeds, 3), _uniform(seeds, 5)
+    r, c, beta = _gamma(seeds, 1), _gamma(seeds, 2), _uniform(seeds, 3)
     step = np.floor(np.log(weights)[:, None] / r + beta)
     time = c * np.exp(r * (beta - step - np.float32(1)))
     result = np.empty((*seeds.shape, 2), np.uint32)  # little-endian: the time is the upper half
