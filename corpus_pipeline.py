@@ -23,8 +23,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that many documents of a source repeat; ``n_chars`` follows the new text."""
-    cleaned = line_dedup.drop_boilerplate_lines(docs)
+    """Drop lines that many documents of a source repeat, but on one; ``n_chars`` follows the new text."""
+    cleaned = line_dedup.drop_boilerplate_lines(docs, keep_first=True)
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

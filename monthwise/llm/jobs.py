@@ -96,9 +96,10 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that many documents of their source repeat."""
+    """All documents without the lines that many documents of their source repeat; one keeps each line."""
     docs = read_table(spark, data_dir, "documents")
-    return line_dedup.drop_boilerplate_lines(docs, dropped_col="dropped_lines").select("doc_id", "source", "dropped_lines", "text")
+    cleaned = line_dedup.drop_boilerplate_lines(docs, dropped_col="dropped_lines", keep_first=True)
+    return cleaned.select("doc_id", "source", "dropped_lines", "text")
 
 
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Removing boilerplate lines: those that a large share of a site's pages repeat."""
+"""Removing boilerplate lines: those that a large share of a site's pages repeat.
+
+Copies of a page say nothing about its lines, so equal texts count as one page. Near copies can't be
+told from pages that are mostly boilerplate by their lines; there, one page may keep each line, so
+that no text is lost whole.
+"""
 
 from __future__ import annotations
 
@@ -15,29 +20,37 @@ def _line_key(line: Column) -> Column:
     return F.when(bare == "", F.lit(0).cast("long")).otherwise(F.xxhash64(bare))
 
 
+def _holding(page: Column, key: Column) -> Column:
+    """Stands for a line on a page."""
+    return F.xxhash64(page, key)
+
+
 def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, max_share: float, min_pages: int) -> DataFrame:
-    """``site``, ``pages`` (its number of pages) and ``lines``, the keys of its boilerplate lines.
+    """``site``, ``pages`` (its number of different pages), ``lines`` and ``firsts``.
 
-    A line is boilerplate if more than ``max_share`` of the site's pages hold it, and at least
-    ``min_pages``. A site has at most its mean number of lines per page divided by ``max_share``.
+    ``lines`` has the keys of its boilerplate lines: those that more than ``max_share`` of the site's
+    different pages hold, and at least ``min_pages``. A site has at most its mean number of lines per
+    page divided by ``max_share``. ``firsts`` has a ``_holding`` for each: that of the page with the
+    smallest hash among those that hold it.
     """
     pages = docs.where(F.col(site_col).isNotNull()).select(
         F.col(site_col).alias("site"),
+        F.xxhash64(text_col).alias("page"),
         F.array_distinct(F.transform(F.split(F.col(text_col), "\n"), _line_key)).alias("keys"),
-    )
+    ).distinct()
     totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     counts = (
-        pages.select("site", F.explode("keys").alias("key"))
+        pages.select("site", "page", F.explode("keys").alias("key"))
         .where("key <> 0")
         .groupBy("site", "key")
-        .agg(F.count(F.lit(1)).alias("holders"))
+        .agg(F.count(F.lit(1)).alias("holders"), F.min("page").alias("first"))
         .where(F.col("holders") >= min_pages)
     )
     return (
         counts.join(totals, "site")
         .where(F.col("holders") > max_share * F.col("pages"))
         .groupBy("site", "pages")
-        .agg(F.collect_set("key").alias("lines"))
+        .agg(F.collect_set("key").alias("lines"), F.collect_set(_holding(F.col("first"), F.col("key"))).alias("firsts"))
     )
 
 
@@ -48,20 +61,30 @@ def drop_boilerplate_lines(
     max_share: float = 0.05,
     min_pages: int = 8,
     dropped_col: str | None = None,
+    keep_first: bool = False,
 ) -> DataFrame:
-    """``docs`` without the lines that more than ``max_share`` of their site's pages hold.
+    """``docs`` without the lines that more than ``max_share`` of their site's different pages hold.
 
     The other lines, blank ones included, keep their order. ``dropped_col`` names a new column for
     the number of removed lines. Rows without a site, and null texts, stay as they are; a page whose
-    lines all go keeps an empty text. Repeated rows count as pages of their own. All other columns,
-    whatever their names, stay.
+    lines all go keeps an empty text. Pages of a site with equal texts count as one. All other
+    columns, whatever their names, stay.
+
+    With ``keep_first`` each line stays on one of the site's pages, and on that page's copies. A text
+    that many near copies share then stays whole on one of them, but for lines that others keep.
     """
     folder = run_folder(docs.sparkSession, "boilerplate_lines")
     found = materialize(boilerplate_lines(docs, site_col, text_col, max_share, min_pages), folder, "lines")
     rows = docs.select(F.struct("*").alias("page"), F.col(site_col).alias("site"))
-    rows = rows.join(found.select("site", "lines"), "site", "left")
+    rows = rows.join(found.select("site", "lines", "firsts"), "site", "left")
     lines = F.split(F.col("page")[text_col], "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("lines", _line_key(line)))
+    page = F.xxhash64(F.col("page")[text_col])
+
+    def stays(line: Column) -> Column:
+        own = ~F.array_contains("lines", _line_key(line))
+        return own | F.array_contains("firsts", _holding(page, _line_key(line))) if keep_first else own
+
+    kept = F.filter(lines, stays)
     rows = rows.withColumn("kept", F.when(F.col("lines").isNotNull(), kept))
     text = F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col("page")[text_col])
     columns = [(text if c == text_col else F.col("page")[c]).alias(c) for c in docs.columns]

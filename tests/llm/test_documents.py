@@ -67,6 +67,21 @@ def test_boilerplate_lines_go(spark):
     assert drop_boilerplate_lines(df.limit(0)).count() == 0
 
 
+def test_copied_texts_keep_their_lines(spark):
+    story = [f"part {n} of a story" for n in range(9)]
+    rows = [(n, f"own {n}\nMenu\nlast {n}", "s", "", 0) for n in range(200)]
+    rows += [(n, "\n".join(story), "s", "", 0) for n in range(200, 300)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    found = {r.doc_id: r.text for r in drop_boilerplate_lines(df).collect()}
+    assert found == {n: f"own {n}\nlast {n}" if n < 200 else "\n".join(story) for n in range(300)}
+
+    # near copies: each has one line of its own instead of the story's
+    near = [(n, "\n".join([*story[: n % 9], f"edit {n}", *story[n % 9 + 1 :]]), "s", "", 0) for n in range(300, 400)]
+    texts = [r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows[:200] + near, SCHEMA), keep_first=True).collect()]
+    assert max(len(set(t.split("\n")) & set(story)) for t in texts) == 8
+    assert all(sum(line in t.split("\n") for t in texts) == 1 for line in [*story, "Menu"])
+
+
 def test_quality_on_held_out_texts(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
