@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm import compression_quality, line_dedup, mixing, packing, simhash
-from monthwise.llm.jobs import SOURCE_WEIGHTS, tokenizer_file
+from monthwise.llm.jobs import MIX_SHARE, SOURCE_WEIGHTS, tokenizer_file
 from monthwise.llm.tables import materialize
 from monthwise.sources.tables import read_table, run_folder
 
@@ -35,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take the sources by weight, none more than twice; a document taken twice is there twice."""
-    return mixing.take_mix(mixing.mix_sources(docs, SOURCE_WEIGHTS, total_share=1.0, max_epochs=2.0))
+    return mixing.take_mix(mixing.mix_sources(docs, SOURCE_WEIGHTS, total_share=MIX_SHARE, max_epochs=2.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

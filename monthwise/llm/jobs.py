@@ -22,6 +22,8 @@ from monthwise.sources.tables import literal_rows, read_table, run_folder
 
 #: Weights of the sources in the order of their names, in turn.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+#: Words of a mix, as a share of the words of the documents it is taken from.
+MIX_SHARE = 1.5
 
 URL_RULES = [
     ("com", "/", "allow"),
@@ -74,7 +76,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document is taken for a mix of one and a half times the corpus' words."""
-    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, total_share=1.5, max_epochs=2.0)
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, total_share=MIX_SHARE, max_epochs=2.0)
     return mixed.select(
         "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "doc.source", "repeats"
     )

@@ -55,6 +55,12 @@ def test_mix_meets_targets(spark):
     assert mix_sources(df.limit(0), [1.0]).count() == 0
 
 
+def test_mixing_stage_takes_one_and_a_half_times_the_words(spark, sf001):
+    docs = spark.createDataFrame([(n, "w " * 10, f"s{n % 3}", "x", 0) for n in range(600)], SCHEMA)
+    mix = corpus_pipeline.mix_by_source(spark, docs, sf001)
+    assert abs(mix.count() - 900) <= 3
+
+
 def test_boilerplate_lines_go(spark):
     rows = [(n, f"own {n}\n Menu \n\nlast {n}", "big", "keep", n) for n in range(40)]
     rows += [(100, "Menu", "big", None, 1), (101, "Menu\nx", None, "", 1), (102, None, "big", "", 1), (103, "Menu", "small", "", 1)]
