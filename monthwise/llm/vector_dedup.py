@@ -5,7 +5,8 @@ coordinates lose as little as possible: alternately the nearest signs are taken
 that fits them best. Close vectors agree in most signs. Several rotations give a long code, which
 is cut into keys of a multi-index Hamming table. Vectors that share a key are compared by the cosine
 of the original vectors. The keys get longer with the number of vectors, so that few unlike vectors
-meet, and their number follows from the wanted recall.
+meet, and their number follows from the wanted recall. Codes are taken of the vectors less their mean.
+If all vectors share a direction, that parts close ones more, and there are more keys or shorter ones.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from monthwise.sources.tables import run_folder
 
 #: Vectors from which the rotations are learned at most.
 SAMPLE_VECTORS = 20_000
+#: Above so many tables, keys are shortened, as each table holds every vector once.
+MANY_TABLES = 256
 
 
 @dataclass(frozen=True)
@@ -52,18 +55,46 @@ def learn_rotation(projected: np.ndarray, seed: int, rounds: int = 30) -> np.nda
     return rotation
 
 
+def bit_agreement(sample: np.ndarray, mean: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The share of equal code bits in made pairs: vectors of the sample and others at ``min_cosine``.
+
+    A bit differs between two vectors with probability angle / pi, seen from ``mean``.
+    """
+    some = np.resize(sample, (max(len(sample), 2000), sample.shape[1]))
+    aside = np.random.default_rng(3).normal(size=some.shape)
+    aside -= np.einsum("ij,ij->i", aside, some)[:, None] * some
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    a, b = some - mean, min_cosine * some + math.sqrt(1 - min_cosine**2) * aside - mean
+    lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    return 1 - np.arccos(np.clip(np.einsum("ij,ij->i", a, b) / np.maximum(lengths, 1e-12), -1, 1)) / math.pi
+
+
+def tables_needed(agreement: np.ndarray, key_bits: int, recall: float) -> int:
+    """The least number of tables in which a share ``recall`` of the pairs is expected to share a key."""
+    apart = 1 - agreement**key_bits
+    low, high = 0, 1
+    while 1 - (apart**high).mean() < recall and high < 1 << 40:
+        low, high = high, 2 * high
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (low, middle) if 1 - (apart**middle).mean() >= recall else (middle, high)
+    return high
+
+
 def learn_tables(sample: np.ndarray, vectors: int, min_cosine: float, recall: float) -> HammingTables:
     """Tables for a number of vectors, learned from a sample of unit vectors.
 
-    A bit differs between two vectors with probability angle / pi. The number of tables is such that
-    a pair at ``min_cosine`` shares a key with probability ``recall``; closer pairs do so more often.
+    The number of tables is such that a pair at ``min_cosine`` shares a key with probability
+    ``recall``; closer pairs do so more often. Bits aren't quite independent, so half as many misses
+    are aimed at. Where no key tells vectors apart, it has no bits, and all are compared.
     """
     key_bits = min(48, max(8, math.ceil(math.log2(max(vectors, 2))) + 2))
-    shared = (1 - math.acos(min_cosine) / math.pi) ** key_bits
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - shared))
     mean = sample.mean(axis=0)
+    agreement = bit_agreement(sample, mean, min_cosine)
+    while (tables := tables_needed(agreement, key_bits, (1 + recall) / 2)) > MANY_TABLES and key_bits:
+        key_bits -= 1
     _, main = np.linalg.eigh(np.cov((sample - mean).T).reshape(sample.shape[1], -1) + 1e-12 * np.eye(sample.shape[1]))
-    codes = math.ceil(tables * key_bits / sample.shape[1])
+    codes = max(1, math.ceil(tables * key_bits / sample.shape[1]))
     rotations = [main @ learn_rotation((sample - mean) @ main, seed) for seed in range(codes)]
     return HammingTables(mean, np.hstack(rotations), key_bits, tables)
 

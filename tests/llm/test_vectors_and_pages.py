@@ -34,6 +34,26 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     assert near_vectors(df.limit(0)).count() == 0
 
 
+def test_links_of_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1000, 32)) / math.sqrt(32)
+    x[:, 0] += 2.0
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    x = np.vstack([x, 0.955 * x + math.sqrt(1 - 0.955**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    links = (x @ x.T >= 0.95).sum() - len(x)
+    found = near_vectors(df).agg({"n_links": "sum"}).first()[0]
+    assert 0.98 * links <= found <= links and links >= 2000
+
+
+def test_few_close_vectors_are_linked(spark):
+    vectors = [[1.0, 0.0], [1.0, 0.1], [1.0, 0.2]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    assert [r.n_links for r in near_vectors(df).orderBy("vec_id").collect()] == [2, 2, 2]
+
+
 def test_archives_give_pages_back(spark):
     html = ["<p>é</p>", "same", None, "same", "", "x" * 300_000, "same", "a\r\n\r\nb"]
     pages = spark.createDataFrame(
