@@ -33,12 +33,12 @@ def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, max_share:
     page divided by ``max_share``. ``firsts`` has a ``_holding`` for each: that of the page with the
     smallest hash among those that hold it.
     """
-    pages = docs.where(F.col(site_col).isNotNull()).select(
+    pages = docs.select(
         F.col(site_col).alias("site"),
         F.xxhash64(text_col).alias("page"),
         F.array_distinct(F.transform(F.split(F.col(text_col), "\n"), _line_key)).alias("keys"),
     ).distinct()
-    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
+    totals = pages.groupBy(F.col("site").alias("of_site")).agg(F.count(F.lit(1)).alias("pages"))
     counts = (
         pages.select("site", "page", F.explode("keys").alias("key"))
         .where("key <> 0")
@@ -47,7 +47,7 @@ def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, max_share:
         .where(F.col("holders") >= min_pages)
     )
     return (
-        counts.join(totals, "site")
+        counts.join(totals, F.col("site").eqNullSafe(F.col("of_site")))
         .where(F.col("holders") > max_share * F.col("pages"))
         .groupBy("site", "pages")
         .agg(F.collect_set("key").alias("lines"), F.collect_set(_holding(F.col("first"), F.col("key"))).alias("firsts"))
@@ -59,15 +59,16 @@ def drop_boilerplate_lines(
     site_col: str = "source",
     text_col: str = "text",
     max_share: float = 0.05,
-    min_pages: int = 8,
+    min_pages: int = 3,
     dropped_col: str | None = None,
     keep_first: bool = False,
 ) -> DataFrame:
     """``docs`` without the lines that more than ``max_share`` of their site's different pages hold.
 
     The other lines, blank ones included, keep their order. ``dropped_col`` names a new column for
-    the number of removed lines. Rows without a site, and null texts, stay as they are; a page whose
-    lines all go keeps an empty text. Pages of a site with equal texts count as one. All other
+    the number of removed lines. Rows without a site are a site of their own. Null texts stay as they
+    are; a page whose lines all go keeps an empty text. Two pages may share a line by chance, so three
+    must hold it at least. Pages of a site with equal texts count as one. All other
     columns, whatever their names, stay.
 
     With ``keep_first`` each line stays on one of the site's pages, and on that page's copies. A text
@@ -76,7 +77,8 @@ def drop_boilerplate_lines(
     folder = run_folder(docs.sparkSession, "boilerplate_lines")
     found = materialize(boilerplate_lines(docs, site_col, text_col, max_share, min_pages), folder, "lines")
     rows = docs.select(F.struct("*").alias("page"), F.col(site_col).alias("site"))
-    rows = rows.join(found.select("site", "lines", "firsts"), "site", "left")
+    found = found.select(F.col("site").alias("of_site"), "lines", "firsts")
+    rows = rows.join(found, F.col("site").eqNullSafe(F.col("of_site")), "left")
     lines = F.split(F.col("page")[text_col], "\n")
     page = F.xxhash64(F.col("page")[text_col])
 

@@ -73,6 +73,12 @@ def test_boilerplate_lines_go(spark):
     assert drop_boilerplate_lines(df.limit(0)).count() == 0
 
 
+def test_small_and_missing_sources_lose_repeated_lines(spark):
+    rows = [(n, f"own {n}\nMenu", "small" if n < 5 else None, "", 0) for n in range(10)]
+    found = {r.doc_id: r.text for r in drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {n: f"own {n}" for n in range(10)}
+
+
 def test_copied_texts_keep_their_lines(spark):
     story = [f"part {n} of a story" for n in range(9)]
     rows = [(n, f"own {n}\nMenu\nlast {n}", "s", "", 0) for n in range(200)]
