@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.llm import (
+    chat_format,
     compression_quality,
     hidden_markov,
+    lexical_search,
     line_dedup,
     mixing,
     packing,
@@ -113,3 +120,44 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near duplicates and its group."""
     return vector_dedup.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def formatted_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations in the marked format, as their texts read back from it: sizes and digests.
+
+    ``turns_sha256`` is of each turn's role and text with a line end after both, ``loss_sha256`` of all
+    text that a model learns from. Each conversation is read turn by turn, whatever its length.
+    """
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for batch in batches for r in batch.to_pylist())
+        found: list[dict] = []
+        for conv, parts in groupby(rows, itemgetter("conv_id")):
+            turns, loss, counts = sha256(), sha256(), [0, 0, 0]
+            for part in parts:
+                text = part["formatted"]
+                read = chat_format.read_turns(text)
+                turns.update("".join(f"{role}\n{said}\n" for role, said in read).encode())
+                learned = "" if part["loss_start"] is None else chat_format.unmarked(text[part["loss_start"] : part["loss_end"]])
+                loss.update(learned.encode())
+                counts = [a + b for a, b in zip(counts, (len(read), len(learned), len(text)))]
+            values = [conv, counts[0], turns.hexdigest(), counts[1], loss.hexdigest(), counts[2]]
+            found.append(dict(zip(names, values)))
+            if len(found) == 1000:
+                yield pa.RecordBatch.from_pylist(found, schema)
+                found = []
+        yield pa.RecordBatch.from_pylist(found, schema)
+
+    types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    schema = pa.schema(list(zip(names, types)))
+    formatted = chat_format.format_conversations(conversations).repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    return formatted.mapInArrow(
+        run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return lexical_search.best_documents(docs, items, top=20)
