@@ -77,7 +77,9 @@ def sampling_plan(rows: DataFrame, targets: DataFrame, folder: str) -> DataFrame
         .withColumn("cut", F.coalesce("place", F.shiftleft("step", 63 - STEPS_BITS) - 1))
     )
     plan = targets.alias("s").join(cuts.alias("t"), same, "left")
-    return materialize(plan.select("s.*", F.coalesce("cut", F.lit(-1)).alias("cut")), folder, "sampling_plan")
+    # without anything left to take, rows of size 0 aren't taken once more either
+    cut = F.when(F.col("more") > 0, F.coalesce("cut", F.lit(-1))).otherwise(-1)
+    return materialize(plan.select("s.*", cut.alias("cut")), folder, "sampling_plan")
 
 
 def _place(id_col: Column, seed: int) -> Column:

@@ -55,6 +55,14 @@ def test_mix_meets_targets(spark):
     assert mix_sources(df.limit(0), [1.0]).count() == 0
 
 
+def test_empty_texts_of_a_limited_source_are_not_taken_more_often(spark):
+    rows = [(n, text, source) for n, (source, text) in enumerate([("a", "w " * 10), ("a", ""), ("a", None), ("b", "w " * 1000), ("b", "")] * 4)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mix_sources(df, [5.0, 1.0], total_share=1.5, max_epochs=2.0).collect()
+    assert {r.repeats for r in taken if r.doc.source == "a"} == {2}
+    assert max(r.repeats for r in taken) == 2
+
+
 def test_mixing_stage_takes_one_and_a_half_times_the_words(spark, sf001):
     docs = spark.createDataFrame([(n, "w " * 10, f"s{n % 3}", "x", 0) for n in range(600)], SCHEMA)
     mix = corpus_pipeline.mix_by_source(spark, docs, sf001)
