@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ from monthwise.llm.runs import Forest, blocked, complete_runs, pairs
 from monthwise.llm.tables import materialize
 from monthwise.sources.tables import run_folder
 
-#: Vectors from which the rotations are learned at most.
+#: Vectors from which the rotations are learned, about.
 SAMPLE_VECTORS = 20_000
+#: Vectors with the same key that are compared in one piece.
+BLOCK_VECTORS = 1024
 #: Above so many tables, keys are shortened, as each table holds every vector once.
 MANY_TABLES = 256
 
@@ -147,6 +150,30 @@ def _compare(met: DataFrame, min_cosine: float) -> DataFrame:
     return met.mapInArrow(run, "a long, b long, links long")
 
 
+def _links(classes: DataFrame, many: int, min_cosine: float, recall: float, folder: str) -> DataFrame:
+    """The links (see ``_compare``) of ``many`` different vectors of one length."""
+    sampled = classes.where(F.pmod(F.xxhash64("class"), F.lit(many)) < SAMPLE_VECTORS)
+    sample = sampled.select("vector").toArrow()["vector"].combine_chunks()
+    if not len(sample):
+        sample = classes.limit(1).select("vector").toArrow()["vector"].combine_chunks()
+    coded = materialize(_keyed(classes, learn_tables(_units(sample), many, min_cosine, recall)), folder, "codes")
+    keyed = coded.select("class", F.posexplode("keys").alias("table", "value")).select(
+        "class", "table", F.xxhash64("table", "value").alias("key")
+    )
+    places = blocked(keyed, "key", "class", folder, BLOCK_VECTORS).groupBy("class").agg(
+        F.collect_list(F.struct("table", "_block", "_chunk")).alias("places")
+    )
+    met = (
+        classes.select("class", "vector", "copies")
+        .join(coded.select("class", "code"), "class")
+        .join(places, "class")
+        .select("class", "vector", "copies", "code", F.inline("places"))
+        .repartition("_block")
+        .sortWithinPartitions("_block")
+    )
+    return materialize(_compare(met, min_cosine), folder, "links")
+
+
 def near_vectors(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -161,8 +188,8 @@ def near_vectors(
     with that id. ``recall`` is the least share of links found at ``min_cosine`` itself; closer
     pairs, and equal vectors, are found almost always and always. Equal vectors are compared as one.
 
-    Vectors that are null, zero or hold null or non-finite numbers link with nothing, nor do those
-    of another length than the most frequent one. A row without links is its own component.
+    Vectors that are null, zero or hold null or non-finite numbers link with nothing, and vectors
+    only with others of their length. A row without links is its own component.
     Repeated rows link with each other. Null ids are never the smallest. Other columns are ignored.
     """
     folder = run_folder(vectors.sparkSession, "near_vectors")
@@ -174,32 +201,19 @@ def near_vectors(
     )
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
     rows = rows.withColumn("sound", F.coalesce(sound, F.lit(False)))
-    lengths = rows.where("sound").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.withColumn("sound", F.col("sound") & (F.size("vector") == (lengths["n"] if lengths else 0)))
     classes = rows.where("sound").groupBy("vector").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
     classes = materialize(classes.withColumn("class", F.monotonically_increasing_id()), folder, "classes")
 
-    many = classes.count()
     result = classes.select("class", "vector", "copies", "least", F.col("class").alias("root"), F.lit(0).cast("long").alias("links"))
-    if many > 1:
-        sample = classes.orderBy(F.xxhash64("class")).limit(SAMPLE_VECTORS).select("vector").toArrow()["vector"].combine_chunks()
-        tables = learn_tables(_units(sample), many, min_cosine, recall)
-        coded = materialize(_keyed(classes, tables), folder, "codes")
-        keyed = coded.select("class", F.posexplode("keys").alias("table", "value")).select(
-            "class", "table", F.xxhash64("table", "value").alias("key")
-        )
-        places = blocked(keyed, "key", "class", folder).groupBy("class").agg(
-            F.collect_list(F.struct("table", "_block", "_chunk")).alias("places")
-        )
-        met = (
-            classes.select("class", "vector", "copies")
-            .join(coded.select("class", "code"), "class")
-            .join(places, "class")
-            .select("class", "vector", "copies", "code", F.inline("places"))
-            .repartition("_block")
-            .sortWithinPartitions("_block")
+    lengths = classes.groupBy(F.size("vector").alias("length")).count().where(F.col("count") > 1).collect()
+    if lengths:
+        found = reduce(
+            DataFrame.union,
+            (
+                _links(classes.where(F.size("vector") == n), many, min_cosine, recall, f"{folder}/length-{n}")
+                for n, many in lengths
+            ),
         )
-        found = materialize(_compare(met, min_cosine), folder, "links")
         roots = connected_components(found.where("a <> b").select("a", "b"), folder)
         degrees = found.where("a = b").groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("links"))
         result = (

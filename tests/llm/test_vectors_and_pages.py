@@ -48,6 +48,14 @@ def test_links_of_vectors_with_a_common_direction(spark):
     assert 0.98 * links <= found <= links and links >= 2000
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 0.0], [2.0, 0.1], [1.0, 0.0, 0.0], [1.0, 0.0, 0.1], [1.0, 0.0, 0.0], [5.0], [0.0, 1.0], [-1.0, 0.0, 0.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = near_vectors(df).orderBy("vec_id").collect()
+    assert [r.n_links for r in found] == [1, 1, 2, 2, 2, 0, 0, 0]
+    assert [r.component_id for r in found] == [0, 0, 2, 2, 2, 5, 6, 7]
+
+
 def test_few_close_vectors_are_linked(spark):
     vectors = [[1.0, 0.0], [1.0, 0.1], [1.0, 0.2]]
     df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
