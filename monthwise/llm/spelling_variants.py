@@ -1,15 +1,15 @@
 """Words that differ by one letter, grouped under the spelling that most texts use.
 
-Comparing all words with each other is avoided by pairs of letters. Each word's pairs are put in order,
-rare ones first. Its first three are its prefix, and two of its rare pairs that don't overlap are its
-pivots. One changed, missing or additional letter leaves at least one of two such pivots as it is, so of
-two near words, one has a pivot that is in the other's prefix. As the change lies on one side of that
-pair, the text on its other side is equal too, and so is the pair's distance from that end. Only words
-that agree in all this are compared letter by letter.
+Comparing all words with each other is avoided by pairs of letters. A word's rarest pairs are its
+prefix, and two of them that don't overlap are its pivots. One changed, missing or additional letter
+lies behind the first pivot, and all up to that pivot's end is equal in both words, or it lies before the
+second one, and all from there on is equal. Of two near words, one has such a pivot in the other's prefix.
+Only words that agree in this and in most of their letters are compared letter by letter.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -23,27 +23,37 @@ from monthwise.sources.tables import run_folder
 
 #: Classes of letter pairs whose frequencies are told apart, whatever the alphabet's size.
 PAIR_CLASSES = 1 << 16
+#: Pairs in a word's prefix; three are the least that always hold two apart.
+PREFIX_PAIRS = 5
+#: Words that still agree after each further letter, as an estimate.
+SHARE = 1 / 8
 
 
-def pivots(pairs: list[tuple[int, int]]) -> list[int]:
-    """Positions of the two pairs of letters with the least total frequency that don't overlap.
+def pivots(pairs: list[tuple[int, float, float]]) -> tuple[int, int]:
+    """Positions of two pairs of letters that don't overlap, with the least total cost.
 
-    ``pairs`` are (position, frequency) by position. The best choice up to a pair either leaves it
-    out or adds it to the best single pair that ends before it starts.
+    ``pairs`` are (position, cost as the first one, cost as the second one) by position. Going along
+    the word, the best first pair that ends before each pair is known when that pair's turn comes.
     """
-    single: tuple[float, int] = (float("inf"), -1)  # the best one up to the pair before last
-    both: tuple[float, int, int] = (float("inf"), -1, -1)
-    last_position, last = -2, single
-    for position, frequency in pairs:
-        before = single if last_position == position - 1 else min(single, last)
-        both = min(both, (before[0] + frequency, before[1], position))
-        single = min(single, last)
-        last_position, last = position, (frequency, position)
-    return list(both[1:])
+    first = last = (math.inf, -2)
+    both = (math.inf, -2, -2)
+    for position, as_first, as_second in pairs:
+        before = first if last[1] == position - 1 else min(first, last)
+        both = min(both, (before[0] + as_second, before[1], position))
+        first, last = min(first, last), (as_first, position)
+    return both[1:]
+
+
+def letter_sketch(word: str) -> int:
+    """Bits for letters that occur an odd number of times: one changed letter changes two at most."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 63
+    return bits
 
 
 def _with_pairs(words: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """``words`` (``word``, ``n``) with the positions of their ``pivots`` and of their ``prefix`` pairs."""
+    """``words`` (``word``, ``n``) with ``sketch``, both ``pivots`` and the positions of their ``prefix`` pairs."""
 
     class Ranks(dict):
         def __missing__(self, pair: str) -> tuple[int, str]:
@@ -53,16 +63,22 @@ def _with_pairs(words: DataFrame, frequencies: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = Ranks()
         for batch in batches:
-            chosen, prefixes = [], []
+            chosen, prefixes, sketches = [], [], []
             for word in batch.column(0).to_pylist():
                 ranked = [ranks[word[i : i + 2]] for i in range(len(word) - 1)]
-                last = sorted(ranked)[2]
-                prefixes.append([i for i, rank in enumerate(ranked) if rank <= last])
-                chosen.append(pivots([(i, ranked[i][0]) for i in prefixes[-1]]))
-            lists = [pa.array(x, pa.list_(pa.int32())) for x in (chosen, prefixes)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *lists], ["word", "n", "pivots", "prefix"])
+                last = sorted(ranked)[:PREFIX_PAIRS][-1]
+                prefix = [i for i, rank in enumerate(ranked) if rank <= last]
+                end = len(ranked) - 1
+                costs = [(i, ranked[i][0] * SHARE**i, ranked[i][0] * SHARE ** (end - i)) for i in prefix]
+                prefixes.append(prefix)
+                chosen.append(dict(zip(("first", "second"), pivots(costs))))
+                sketches.append(letter_sketch(word))
+            columns = [pa.array(sketches, pa.int64()), pa.array(chosen, places), pa.array(prefixes, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["word", "n", "sketch", "pivots", "prefix"])
 
-    return words.select("word", "n").mapInArrow(run, "word string, n long, pivots array<int>, prefix array<int>")
+    places = pa.struct([("first", pa.int32()), ("second", pa.int32())])
+    schema = "word string, n long, sketch long, pivots struct<first int, second int>, prefix array<int>"
+    return words.select("word", "n").mapInArrow(run, schema)
 
 
 def near_words(words: DataFrame, folder: str) -> DataFrame:
@@ -77,15 +93,17 @@ def near_words(words: DataFrame, folder: str) -> DataFrame:
     frequencies[found["at"].to_numpy()] = found["count"].to_numpy()
     placed = materialize(_with_pairs(words, frequencies), folder, "pairs")
 
-    def keyed(positions: str) -> DataFrame:
-        """The words with a ``key`` for the text up to the end of each pair, and one for that from its start."""
-        at = placed.select("word", "n", F.explode(positions).alias("at"))
-        start, end = F.substr("word", F.lit(1), F.col("at") + 2), F.substr("word", F.col("at") + 1, F.char_length("word"))
-        return at.select("word", "n", F.explode(F.array(F.xxhash64(F.lit(0), start), F.xxhash64(F.lit(1), end))).alias("key"))
-
-    a, b = keyed("pivots").alias("a"), keyed("prefix").alias("b")
+    # equal text up to the end of a pair, or from its start on
+    up_to = lambda at: F.xxhash64(F.lit(0), F.substr("word", F.lit(1), at + 2))
+    since = lambda at: F.xxhash64(F.lit(1), F.substr("word", at + 1, F.char_length("word")))
+    word = ["word", "n", "sketch"]
+    a = placed.select(*word, F.explode(F.array(up_to(F.col("pivots.first")), since(F.col("pivots.second")))).alias("key")).alias("a")
+    b = placed.select(*word, F.explode("prefix").alias("at")).select(
+        *word, F.explode(F.array(up_to(F.col("at")), since(F.col("at")))).alias("key")
+    ).alias("b")
     near = (
         (F.col("a.key") == F.col("b.key"))
+        & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= 2)
         & (F.levenshtein("a.word", "b.word", 1) == 1)
     )
     both = F.array(

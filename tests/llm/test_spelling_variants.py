@@ -69,10 +69,11 @@ def test_forms_lead_to_the_last_one(spark):
     assert spelling_forms(df.limit(0)).count() == 0
 
 
-def test_pivots_are_the_least_frequent_pairs_that_do_not_overlap():
+def test_pivots_are_the_cheapest_pairs_that_do_not_overlap():
     rng = np.random.default_rng(3)
     for _ in range(500):
-        pairs = [(int(p), int(rng.integers(1, 50))) for p in sorted(rng.choice(12, rng.integers(3, 8), replace=False))]
-        best = min(a[1] + b[1] for a, b in combinations(pairs, 2) if b[0] - a[0] > 1)
+        pairs = [(int(p), *map(int, rng.integers(1, 50, 2))) for p in sorted(rng.choice(12, rng.integers(3, 8), replace=False))]
+        best = min(a[1] + b[2] for a, b in combinations(pairs, 2) if b[0] - a[0] > 1)
         first, second = pivots(pairs)
-        assert second - first > 1 and dict(pairs)[first] + dict(pairs)[second] == best
+        costs = {p: c for p, *c in pairs}
+        assert second - first > 1 and costs[first][0] + costs[second][1] == best
