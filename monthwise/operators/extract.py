@@ -8,6 +8,9 @@ lines (a file delivered twice) count once.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,3 +173,34 @@ def revision_history(rows: DataFrame) -> DataFrame:
     changes = figures.withColumn("_repeats", repeats).filter(~F.col("_repeats"))
     valid_to = F.lead("valid_from").over(in_time).alias("valid_to")
     return changes.select("sales_date", "naics_code", "kind_of_business", "sales", "source_file", "valid_from", valid_to)
+
+
+def as_of(history: DataFrame, moments: Sequence[dt.datetime]) -> DataFrame:
+    """The figures of a revision history that were valid at each of ``moments`` (column ``as_of``).
+
+    ``moments`` is a short parameter list; a figure is repeated only for those it was valid at.
+    """
+    times = F.array(*[F.lit(m) for m in moments])
+    valid = F.filter(times, lambda t: (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
+    return history.select(F.explode(valid).alias("as_of"), *history.columns)
+
+
+def trend_as_of(history: DataFrame, moments: Sequence[dt.datetime], n: int = 12) -> tuple[DataFrame, DataFrame]:
+    """Every series with its trailing mean of ``n`` figures, as it read at each of ``moments``.
+
+    Also returns the series left out at a moment because two figures of theirs shared a date then,
+    with those dates. What was delivered after a moment has no influence on its rows.
+    """
+    valid = as_of(history, moments).withColumn("series", label_key("kind_of_business"))
+    series = ["as_of", "series"]
+    names = valid.select(*series, "kind_of_business").distinct().groupBy(*series).agg(F.min("kind_of_business").alias("kind_of_business"))
+    by_date = valid.where("sales is not null").groupBy(*series, "sales_date").agg(
+        F.count(F.lit(1)).alias("rows_on_date"), F.max("sales").alias("sales")
+    )
+    most = F.max("rows_on_date").over(Window.partitionBy(*series))
+    last = Window.partitionBy(*series).orderBy("sales_date").rowsBetween(1 - n, 0)
+    mean = F.when(F.count("sales").over(last) == n, F.sum("sales").over(last).cast("double") / n)
+    kept = by_date.withColumn("_most", most).where("_most = 1").withColumn(f"rolling_{n}", mean)
+    rows = kept.join(names, series).select("as_of", "kind_of_business", "sales_date", "sales", f"rolling_{n}")
+    repeated = by_date.where("rows_on_date > 1").join(names, series)
+    return rows, repeated.select("as_of", "kind_of_business", "sales_date", "rows_on_date")

@@ -250,7 +250,7 @@ def series_names(sales: DataFrame) -> DataFrame:
     return pairs.groupBy("series").agg(F.min(LABEL).alias(LABEL))
 
 
-def _per_series_date(sales: DataFrame) -> DataFrame:
+def per_series_date(sales: DataFrame) -> DataFrame:
     """One row per (series, date): the number of non-NULL rows and the value.
 
     Hash aggregation with a map-side partial step, so a label holding a third of all rows
@@ -261,24 +261,35 @@ def _per_series_date(sales: DataFrame) -> DataFrame:
     )
 
 
-def _excluded(per_date: DataFrame, names: DataFrame) -> DataFrame:
+def series_dates(sales: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """One row per (series, date), and the names of the series.
+
+    With a ``folder`` both are written there first, so that a result and its side report don't each
+    aggregate the whole table.
+    """
+    per_date, names = per_series_date(sales), series_names(sales)
+    if folder is None:
+        return per_date, names
+    return write_once(per_date, folder, "by_date"), write_once(names, folder, "names")
+
+
+def excluded_series(per_date: DataFrame, names: DataFrame) -> DataFrame:
     repeated = per_date.filter(F.col("_n") > 1)
     return repeated.join(names, "series").select(LABEL, DATE, F.col("_n").alias("rows_on_date"))
 
 
-def _single_valued(per_date: DataFrame) -> DataFrame:
+def single_valued(per_date: DataFrame) -> DataFrame:
     """The observed dates of the series that never hold two non-NULL rows on one date."""
     worst = F.max("_n").over(Window.partitionBy("series"))
     return per_date.withColumn("_max_n", worst).filter((F.col("_max_n") <= 1) & (F.col("_n") == 1))
 
 
-def all_series_rolling_trend(sales: DataFrame, n: int = 12) -> SeriesResult:
+def all_series_rolling_trend(sales: DataFrame, n: int = 12, folder: str | None = None) -> SeriesResult:
     """Trailing ``n``-observation mean of every series that has one value per date."""
-    per_date = _per_series_date(sales)
-    names = series_names(sales)
-    rolled = _observed_rolling(_single_valued(per_date), ["series"], n, f"rolling_{n}")
+    per_date, names = series_dates(sales, folder)
+    rolled = _observed_rolling(single_valued(per_date), ["series"], n, f"rolling_{n}")
     rows = rolled.join(names, "series").select(LABEL, DATE, SALES, f"rolling_{n}")
-    return SeriesResult(rows, _excluded(per_date, names))
+    return SeriesResult(rows, excluded_series(per_date, names))
 
 
 def table_axis(sales: DataFrame) -> list:
@@ -288,15 +299,14 @@ def table_axis(sales: DataFrame) -> list:
     return sorted(r[0] for r in dates.collect())
 
 
-def all_series_pct_change(sales: DataFrame) -> SeriesResult:
+def all_series_pct_change(sales: DataFrame, folder: str | None = None) -> SeriesResult:
     """Month-over-month percent change of every series on the table's common axis.
 
     Each series gathers its (date, value) pairs into a map, bounded by the calendar, then
     the axis is exploded per series; the lag window reuses the series partitioning.
     """
-    axis = table_axis(sales)
-    per_date = _per_series_date(sales)
-    names = series_names(sales)
+    per_date, names = series_dates(sales, folder)
+    axis = table_axis(per_date)
     per_series = per_date.groupBy("series").agg(
         F.max("_n").alias("_max_n"),
         F.map_from_entries(F.collect_list(F.when(F.col("_n") == 1, F.struct(DATE, SALES)))).alias("_obs"),
@@ -307,25 +317,24 @@ def all_series_pct_change(sales: DataFrame) -> SeriesResult:
     grid = grid.withColumn(SALES, F.try_element_at(F.col("_obs"), F.col(DATE)))
     previous = F.lag(SALES).over(Window.partitionBy("series").orderBy("_pos"))
     rows = grid.select(LABEL, DATE, SALES, percent_change(F.col(SALES), previous).alias("pct_change"))
-    return SeriesResult(rows, _excluded(per_date, names))
+    return SeriesResult(rows, excluded_series(per_date, names))
 
 
-def all_series_yoy_change(sales: DataFrame) -> SeriesResult:
+def all_series_yoy_change(sales: DataFrame, folder: str | None = None) -> SeriesResult:
     """Percent change of every observed month from the same month and day a year earlier.
 
     Dates are numbered year * 10000 + month * 100 + day, so the date a year earlier is the one
     numbered 10000 less: a window frame of that single number finds it without a join.
     """
-    per_date = _per_series_date(sales)
-    names = series_names(sales)
+    per_date, names = series_dates(sales, folder)
     number = F.year(DATE) * 10000 + F.month(DATE) * 100 + F.day(DATE)
     year_ago = F.max(SALES).over(Window.partitionBy("series").orderBy(number).rangeBetween(-10000, -10000))
-    rows = _single_valued(per_date).withColumn("sales_year_ago", year_ago).join(names, "series")
+    rows = single_valued(per_date).withColumn("sales_year_ago", year_ago).join(names, "series")
     change = percent_change(F.col(SALES), F.col("sales_year_ago")).alias("yoy_pct")
-    return SeriesResult(rows.select(LABEL, DATE, SALES, "sales_year_ago", change), _excluded(per_date, names))
+    return SeriesResult(rows.select(LABEL, DATE, SALES, "sales_year_ago", change), excluded_series(per_date, names))
 
 
-def seasonal_adjustment(sales: DataFrame) -> SeriesResult:
+def seasonal_adjustment(sales: DataFrame, folder: str | None = None) -> SeriesResult:
     """Every series' trend, the seasonal factor of each month and the sales without it.
 
     ``trend`` is the centred mean over a year: 13 calendar months, the outermost two at half weight,
@@ -334,13 +343,12 @@ def seasonal_adjustment(sales: DataFrame) -> SeriesResult:
     adjusted sales are NULL for a series in which an index is missing or not positive. All steps are
     windows over one partitioning by series, whose size the calendar bounds.
     """
-    per_date = _per_series_date(sales)
-    names = series_names(sales)
+    per_date, names = series_dates(sales, folder)
     series = Window.partitionBy("series")
     by_month = series.orderBy(F.year(DATE) * 12 + F.month(DATE))
     wide, inner = by_month.rangeBetween(-6, 6), by_month.rangeBetween(-5, 5)
     doubled = (F.sum(SALES).over(wide) + F.sum(SALES).over(inner)).cast("double")
-    rows = _single_valued(per_date).withColumn("trend", F.when(F.count(SALES).over(wide) == 13, doubled / 24.0))
+    rows = single_valued(per_date).withColumn("trend", F.when(F.count(SALES).over(wide) == 13, doubled / 24.0))
     rows = rows.withColumn("_ratio", F.when(F.col("trend") > 0, F.col(SALES).cast("double") / F.col("trend")))
     means = [F.avg(F.when(F.month(DATE) == m, F.col("_ratio"))).over(series) for m in range(1, 13)]
     rows = rows.withColumn("_index", F.array(*means))
@@ -349,7 +357,7 @@ def seasonal_adjustment(sales: DataFrame) -> SeriesResult:
     rows = rows.withColumn("seasonal_factor", factor).join(names, "series")
     adjusted = (F.col(SALES).cast("double") / F.col("seasonal_factor")).alias("adjusted_sales")
     return SeriesResult(
-        rows.select(LABEL, DATE, SALES, "trend", "seasonal_factor", adjusted), _excluded(per_date, names)
+        rows.select(LABEL, DATE, SALES, "trend", "seasonal_factor", adjusted), excluded_series(per_date, names)
     )
 
 
@@ -401,6 +409,6 @@ def code_conflicts(sales: DataFrame) -> DataFrame:
         .groupBy("series").agg(F.count(F.lit(1)).alias("spellings"), F.min(LABEL).alias(LABEL))
     )
     codes = sales.select(key, "naics_code").distinct().groupBy("series").agg(F.count(F.lit(1)).alias("codes"))
-    crowd = _per_series_date(sales).groupBy("series").agg(F.max("_n").alias("max_rows_per_date"))
+    crowd = per_series_date(sales).groupBy("series").agg(F.max("_n").alias("max_rows_per_date"))
     shape = spellings.join(codes, "series").filter((F.col("codes") > 1) | (F.col("spellings") > 1))
     return shape.join(crowd, "series").select(LABEL, "codes", "spellings", "max_rows_per_date")

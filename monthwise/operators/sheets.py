@@ -18,13 +18,15 @@ into one task, only its individual rows are.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.calendar import MONTH_ABBREVIATIONS, header_month
 from monthwise.functions.numbers import amount
 from monthwise.functions.text import code_normalize, marker_normalize, strip
-from monthwise.sources.tables import work_root
+from monthwise.sources.tables import work_root, write_once
 
 SHEET = ["workbook", "sheet"]
 ROW = ["workbook", "sheet", "row_idx"]
@@ -49,6 +51,7 @@ REASON_START = "no start marker"
 REASON_STOP = "no stop marker"
 REASON_NO_YEAR_SHEET = "no year sheet"
 REASON_DUPLICATE = "duplicate key"
+REASON_ADJUSTED_DUPLICATE = "duplicate adjusted key"
 
 
 def sheet_year(sheet: str | Column) -> Column:
@@ -307,3 +310,37 @@ class Transform:
                 "latest_year",
             )
         )
+
+
+class AdjustedSales(NamedTuple):
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def official_adjusted_sales(cells: DataFrame, folder: str) -> AdjustedSales:
+    """The figures below the marker that ends the kept section: the official seasonally adjusted ones.
+
+    Beside each stand the unadjusted figure of the same workbook, month, code and label, and the factor
+    between both. Only figures give rows, so footnotes and suppressed months don't. A workbook is also
+    rejected if a code and label repeat among a year's adjusted rows with figures.
+    """
+    transform = Transform(cells)
+    below = transform.facts.withColumn("start_row", F.col("stop_row")).withColumn("stop_row", F.col("_max_row") + 1)
+    figures = monthly_cells(cells, below).withColumn("adjusted_sales", amount("sales_value")).where("adjusted_sales is not null")
+    figures = write_once(figures.drop("sales_value"), folder, "adjusted_cells")
+    repeated = (
+        figures.select(*ROW, "year", "naics_code", "kind_of_business").distinct()
+        .groupBy("workbook", "year", "naics_code", "kind_of_business").count().where(F.col("count") > 1)
+        .select("workbook").distinct()
+    )
+    further = repeated.join(transform.rejected, "workbook", "left_anti").select(
+        "workbook", F.lit(None).cast("string").alias("sheet"), F.lit(REASON_ADJUSTED_DUPLICATE).alias("reason")
+    )
+    rejected = write_once(transform.rejected.union(further), folder, "quarantine")
+    adjusted, plain = figures.join(rejected, "workbook", "left_anti").alias("a"), transform.rows.alias("p")
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"p.{c}")) for c in LONG_COLUMNS if c != "sales"]
+    factor = F.when(F.col("adjusted_sales") != 0, F.col("sales").cast("double") / F.col("adjusted_sales").cast("double"))
+    rows = adjusted.join(plain, same, "left").select(
+        *[f"a.{c}" for c in LONG_COLUMNS if c != "sales"], "sales", "adjusted_sales", factor.alias("seasonal_factor")
+    )
+    return AdjustedSales(rows, rejected)

@@ -8,6 +8,8 @@ that table, not code, to change what is analysed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,32 +135,32 @@ def growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.growth_ranking(sales_table(spark, data_dir), group_labels(spark, data_dir, GROWTH_TRIO))
 
 
+def with_exclusions(spark: SparkSession, job: str, analyse: Callable[[str], S.SeriesResult]) -> DataFrame:
+    """The rows of an analysis; the series it leaves out are listed in the run folder's ``excluded``."""
+    folder = run_folder(spark, job)
+    result = analyse(folder)
+    write_once(result.excluded, folder, "excluded")
+    return result.rows
+
+
 def all_series_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of every series; those left out are listed in the run folder's ``excluded``."""
-    result = S.all_series_rolling_trend(sales_table(spark, data_dir))
-    write_once(result.excluded, run_folder(spark, "all_series_rolling_trend"), "excluded")
-    return result.rows
+    return with_exclusions(spark, "all_series_rolling_trend", lambda folder: S.all_series_rolling_trend(sales_table(spark, data_dir), folder=folder))
 
 
 def all_series_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes of every series; those left out are listed in the run folder's ``excluded``."""
-    result = S.all_series_pct_change(sales_table(spark, data_dir))
-    write_once(result.excluded, run_folder(spark, "all_series_pct_change"), "excluded")
-    return result.rows
+    return with_exclusions(spark, "all_series_pct_change", lambda folder: S.all_series_pct_change(sales_table(spark, data_dir), folder=folder))
 
 
 def series_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes against the year before; series left out are listed in the run folder's ``excluded``."""
-    result = S.all_series_yoy_change(sales_table(spark, data_dir))
-    write_once(result.excluded, run_folder(spark, "series_yoy_change"), "excluded")
-    return result.rows
+    return with_exclusions(spark, "series_yoy_change", lambda folder: S.all_series_yoy_change(sales_table(spark, data_dir), folder=folder))
 
 
 def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales without their yearly pattern; series left out are listed in the run folder's ``excluded``."""
-    result = S.seasonal_adjustment(sales_table(spark, data_dir))
-    write_once(result.excluded, run_folder(spark, "seasonal_adjustment"), "excluded")
-    return result.rows
+    return with_exclusions(spark, "seasonal_adjustment", lambda folder: S.seasonal_adjustment(sales_table(spark, data_dir), folder=folder))
 
 
 def annual_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,3 +150,17 @@ SELECT sales_date, naics_code, kind_of_business, sales, source_file, file_time A
        lead(file_time) OVER (PARTITION BY sales_date, naics_code, label ORDER BY file_time) AS valid_to
 FROM changes
 """
+
+TREND_AS_OF_RELEASE_SQL = f"""
+WITH history AS ({REVISION_HISTORY_SQL}),
+valid AS (SELECT as_of, lower(strip_accents(kind_of_business)) AS series, h.*
+          FROM history h, (VALUES (TIMESTAMPTZ '2026-10-01 00:00:00+00'), (TIMESTAMPTZ '2026-11-01 00:00:00+00')) t(as_of)
+          WHERE valid_from <= as_of AND (valid_to IS NULL OR valid_to > as_of)),
+names AS (SELECT as_of, series, min(kind_of_business) AS name FROM valid GROUP BY ALL),
+bad AS (SELECT DISTINCT as_of, series FROM valid WHERE sales IS NOT NULL GROUP BY as_of, series, sales_date HAVING count(*) > 1)
+SELECT as_of, name AS kind_of_business, sales_date, sales,
+       CASE WHEN count(*) OVER w = 12 THEN CAST(sum(sales) OVER w AS DOUBLE) / 12 END AS rolling_12
+FROM valid JOIN names USING (as_of, series) ANTI JOIN bad USING (as_of, series)
+WHERE sales IS NOT NULL
+WINDOW w AS (PARTITION BY as_of, series ORDER BY sales_date ROWS 11 PRECEDING)
+"""

@@ -99,3 +99,8 @@ def transform_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.Transform(cell_table(spark, data_dir)).stats()
+
+
+def official_adjusted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worksheets' own seasonally adjusted figures; rejected workbooks are in ``quarantine``."""
+    return W.official_adjusted_sales(cell_table(spark, data_dir), run_folder(spark, "official_adjusted_sales")).rows

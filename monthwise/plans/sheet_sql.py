@@ -139,3 +139,23 @@ SELECT workbook, sheet, reason FROM (
   SELECT *, row_number() OVER (PARTITION BY workbook ORDER BY o, coalesce(sheet, ''), reason) AS rn FROM f)
 WHERE rn = 1
 """
+
+OFFICIAL_ADJUSTED_SALES_SQL = f"""
+WITH {_LAYOUT},
+below AS (SELECT c.* FROM yc c JOIN markers m USING (workbook, sheet) WHERE c.row_idx > m.stop_row),
+adjusted AS (
+  SELECT l.workbook, l.sheet, l.row_idx, l.year, mo.month, {_code('code.value', 'code.is_numeric')} AS naics_code,
+         {_strip('l.value')} AS kind_of_business, TRY_CAST({_number('cell.value')} AS DECIMAL(18,2)) AS adjusted_sales
+  FROM below l JOIN months mo USING (workbook, sheet)
+  JOIN below cell ON cell.workbook = l.workbook AND cell.sheet = l.sheet AND cell.row_idx = l.row_idx AND cell.col_idx = mo.col_idx
+  LEFT JOIN below code ON code.workbook = l.workbook AND code.sheet = l.sheet AND code.row_idx = l.row_idx AND code.col_idx = 0
+  WHERE l.col_idx = 1 AND {_strip('l.value')} <> ''),
+repeated AS (SELECT workbook FROM adjusted WHERE adjusted_sales IS NOT NULL
+             GROUP BY workbook, year, naics_code, kind_of_business HAVING count(DISTINCT (sheet, row_idx)) > 1)
+SELECT a.workbook, a.year, a.month, a.naics_code, a.kind_of_business, p.sales, a.adjusted_sales,
+       CAST(p.sales AS DOUBLE) / nullif(CAST(a.adjusted_sales AS DOUBLE), 0) AS seasonal_factor
+FROM adjusted a LEFT JOIN accepted p ON p.workbook = a.workbook AND p.year = a.year AND p.month = a.month
+  AND p.naics_code IS NOT DISTINCT FROM a.naics_code AND p.kind_of_business = a.kind_of_business
+WHERE a.adjusted_sales IS NOT NULL AND a.workbook NOT IN (SELECT workbook FROM rejected)
+  AND a.workbook NOT IN (SELECT workbook FROM repeated)
+"""
