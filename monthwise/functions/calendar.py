@@ -22,7 +22,8 @@ def month_map() -> Column:
 def month_name(c: str | Column) -> Column:
     """Stripped, title-cased month text; NULL when missing or a missing-value token."""
     text = strip(missing_to_null(col_of(c)))
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substring(text, 2, 1 << 30)))
+    titled = F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substring(text, 2, 1 << 30)))
+    return F.when(col_of(c).isin(*MONTH_ABBREVIATIONS), col_of(c)).otherwise(titled)
 
 
 def month_number(name: str | Column) -> Column:

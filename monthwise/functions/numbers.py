@@ -33,11 +33,16 @@ def amount_out_of_range(c: str | Column) -> Column:
 
 
 def strict_year(c: str | Column) -> Column:
-    """The field as a whole year from 1 to 9999, else NULL; never truncated or wrapped."""
+    """The field as a whole year from 1 to 9999, else NULL; never truncated or wrapped.
+
+    Four plain digits, as nearly all years are written, are cast at once; other texts are looked at closely.
+    """
+    plain = col_of(c)
     text = _number_text(c)
     value = text.try_cast("decimal(38,33)")  # room for every year, and for long fractions
     whole = (value == F.floor(value)) & (text.rlike("[eE]") | text.rlike(r"^[^.]*\.?0*$"))
-    return F.when(whole & (value >= 1) & (value <= 9999), value.cast("int"))
+    closely = F.when(whole & (value >= 1) & (value <= 9999), value.cast("int"))
+    return F.when(plain.rlike("^[1-9][0-9]{3}$"), plain.try_cast("int")).otherwise(closely)
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:

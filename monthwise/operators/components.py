@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthwise.sources.tables import write_once
+
 CODE, DATE, SALES = "naics_code", "sales_date", "sales"
 
 
@@ -51,9 +53,8 @@ def codes_below(ranges: DataFrame) -> DataFrame:
     return met.where(covered).select("total", "part", "first", "last")
 
 
-def total_parts(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The parts of each total (the codes right under it), and the totals whose parts overlap."""
-    below = codes_below(ranges)
+def total_parts(below: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parts of each total (those ``below`` it but no other part), and the totals whose parts overlap."""
     deeper = below.alias("a").join(below.alias("b"), F.col("a.part") == F.col("b.total")).select("a.total", "b.part").distinct()
     parts = below.join(deeper, ["total", "part"], "left_anti")
     # As texts, a part's numbers lie from its first one up to its last one with anything behind it.
@@ -63,16 +64,18 @@ def total_parts(ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parts.join(overlapping, "total", "left_anti").select("total", "part"), overlapping.withColumnRenamed("total", CODE)
 
 
-def check_components(sales: DataFrame) -> ComponentCheck:
+def check_components(sales: DataFrame, folder: str) -> ComponentCheck:
     """Dates on which the parts of a total don't add up to it, and totals left out as their parts overlap.
 
     ``missing_figures`` counts the rows of the total and its parts without sales on the date. Dates on
-    which one side has no figures at all aren't compared, nor are rows without a code of digits.
+    which one side has no figures at all aren't compared, nor are rows without a code of digits. The
+    hierarchy of the codes is written to ``folder`` once, as several steps read it.
     """
     figures = sales.where(F.col(CODE).rlike("^[0-9]")).groupBy(CODE, DATE).agg(
         F.sum(SALES).alias("total_sales"), F.count_if(F.col(SALES).isNull()).alias("missing")
     )
-    parts, overlapping = total_parts(code_ranges(sales.select(CODE).distinct()))
+    ranges = write_once(code_ranges(sales.select(CODE).distinct()), folder, "codes")
+    parts, overlapping = total_parts(write_once(codes_below(ranges), folder, "below"))
     added = parts.join(figures, F.col("part") == F.col(CODE)).groupBy(F.col("total").alias(CODE), DATE).agg(
         F.sum("total_sales").cast("decimal(28,2)").alias("parts_sales"), F.sum("missing").alias("parts_missing")
     )

@@ -164,36 +164,31 @@ def business_rows(section: DataFrame) -> DataFrame:
 def monthly_cells(cells: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Twelve rows per business row: month, year, label, code and the month's cell text.
 
-    A row's cells are gathered into a map by column (bounded by the sheet width), the
-    sheet's month-to-column map is looked up, and twelve months are exploded. Sheets
-    without any month header give nothing.
+    A row's cells are gathered into a map by column (bounded by the sheet width), with the column of
+    each month of its sheet. Label, code and months are all taken from there, so the cells meet the
+    sheets' facts once. Sheets without any month header give nothing.
     """
-    facts = _year_facts(cells, facts)
-    section = section_cells(cells, facts)
-    month_map = facts.filter(_has_header()).select(
-        *SHEET,
-        F.map_from_arrays(
-            F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-            F.array(*[F.col(f"_m_{m}").cast("int") for m in MONTH_ABBREVIATIONS]),
-        ).alias("_months"),
+    months = F.array(
+        *[F.struct(F.lit(m).alias("month"), F.col(f"_m_{m}").cast("int").alias("column")) for m in MONTH_ABBREVIATIONS]
     )
-    labels = business_rows(section)
-    row_cells = section.groupBy(*ROW).agg(
-        F.map_from_entries(F.collect_list(F.struct("col_idx", F.struct("value", "is_numeric")))).alias("_cells")
+    bounds = _year_facts(cells, facts).filter(_has_header() & F.col("stop_row").isNotNull())
+    inside = cells.join(bounds.select(*SHEET, "start_row", "stop_row", months.alias("_months")), SHEET).filter(
+        (F.col("row_idx") > F.col("start_row")) & (F.col("row_idx") < F.col("stop_row"))
+    )
+    rows = inside.groupBy(*ROW).agg(
+        F.map_from_entries(F.collect_list(F.struct("col_idx", F.struct("value", "is_numeric")))).alias("_cells"),
+        F.any_value("_months").alias("_months"),
     )
-    rows = labels.join(row_cells, ROW).join(month_map, SHEET)
-    month_list = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    exploded = rows.select(*ROW, "kind_of_business", "_cells", "_months", F.explode(month_list).alias("month"))
-    code_cell = F.try_element_at(F.col("_cells"), F.lit(CODE_COL))
-    column = F.try_element_at(F.col("_months"), F.col("month"))
-    month_cell = F.when(column.isNotNull(), F.try_element_at(F.col("_cells"), column))
-    return exploded.select(
+    cell = lambda column: F.try_element_at(F.col("_cells"), column)
+    rows = rows.withColumn("kind_of_business", strip(cell(F.lit(LABEL_COL))["value"])).filter(F.col("kind_of_business") != "")
+    code = cell(F.lit(CODE_COL))
+    return rows.select(*ROW, "kind_of_business", "_cells", F.inline("_months")).select(
         *ROW,
         "month",
         sheet_year("sheet").alias("year"),
-        code_normalize(code_cell["value"], code_cell["is_numeric"]).alias("naics_code"),
+        code_normalize(code["value"], code["is_numeric"]).alias("naics_code"),
         "kind_of_business",
-        month_cell["value"].alias("sales_value"),
+        F.when(F.col("column").isNotNull(), cell(F.col("column"))["value"]).alias("sales_value"),
     )
 
 
@@ -242,7 +237,8 @@ def long_rows(monthly: DataFrame) -> DataFrame:
 
 def sheet_union(cells: DataFrame) -> DataFrame:
     """Long rows of every year sheet that passes the structure check, repeats kept."""
-    facts = sheet_facts(cells)
+    work_root(cells.sparkSession)
+    facts = sheet_facts(cells).checkpoint(eager=True)
     problems = sheet_problems(cells, facts).filter(F.col("sheet").isNotNull()).select(*SHEET)
     sound = facts.join(problems, SHEET, "left_anti")
     return long_rows(monthly_cells(cells, sound)).select(*LONG_COLUMNS)
@@ -258,12 +254,14 @@ class Transform:
     def __init__(self, cells: DataFrame, materialize: bool = True):
         self.cells = cells
         self.facts = sheet_facts(cells)
+        if materialize:  # one row per sheet, read for every output
+            work_root(cells.sparkSession)
+            self.facts = self.facts.checkpoint(eager=True)
         self.problems = sheet_problems(cells, self.facts)
         monthly = long_rows(monthly_cells(cells, self.facts))
         if materialize:
             # The long rows feed both the repeated-key check and the output: write them once
             # to the shared checkpoint folder instead of reshaping the cells twice.
-            work_root(cells.sparkSession)
             monthly = monthly.checkpoint(eager=True)
         repeated = (
             monthly.groupBy("workbook", "year", "month", "naics_code", "kind_of_business")

@@ -137,7 +137,9 @@ def test_totals_against_their_parts(spark):
     rows = [(_month(0), 2000, code, f"label {code}", v) for code, v in figures.items()] + [(_month(0), 2000, "441", "other", None)]
     rows = [(*r[:4], None if r[4] is None else float(r[4])) for r in rows]
     sales = spark.createDataFrame(rows, SALES.replace("decimal(18,2)", "double"))
-    found = components.check_components(sales.withColumn("sales", F.col("sales").cast("decimal(18,2)")))
+    found = components.check_components(
+        sales.withColumn("sales", F.col("sales").cast("decimal(18,2)")), run_folder(spark, "components")
+    )
     # 44 = 441 + 442 + 443-444 holds, so it isn't listed; 4411 and 4412 lie under 441, 444 under 443-444
     assert {(r.naics_code, r.total_sales, r.parts_sales, r.missing_figures) for r in found.differences.collect()} == {
         ("441", 10, 9, 1), ("443-444", 30, 12, 0),
