@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.tables import materialize, whole_text
@@ -81,12 +81,12 @@ def fit_quality(
     text_col: str = "text",
     label_col: str = "quality",
     rows_per_class: int = 4000,
-    bytes_per_text: int = 8000,
+    bytes_per_class: int = 32 << 20,
 ) -> QualityModel:
-    """Learn from at most ``rows_per_class`` labelled texts of each class, a seeded choice.
+    """Learn from whole labelled texts of each class, a seeded choice.
 
-    Of a text longer than ``bytes_per_text`` four slices are used, from all along it. Half of the
-    texts make the dictionaries, the others the calibration, weighted to the classes' true shares.
+    At most ``rows_per_class`` are taken, and no more once they add up to ``bytes_per_class``. Half of
+    them make the dictionaries, the others the calibration, weighted to the classes' true shares.
     Labels other than 0 and 1 are ignored. Without texts of both classes, every score is the share
     of label 1 (a half without any label).
     """
@@ -96,14 +96,14 @@ def fit_quality(
     order = F.xxhash64("id", F.lit(11))
     chosen = [marked.where(F.col("label") == n).orderBy(order, "id").limit(rows_per_class) for n in (0, 1)]
     chosen = materialize(chosen[0].union(chosen[1]), folder, "chosen")
-    text = F.encode(whole_text(text_col), "UTF-8")
-    size, quarter = F.length(text), bytes_per_text // 4
-    slices = [F.substring(text, (size * n / 4).cast("int") + 1, F.lit(quarter)) for n in range(4)]
+    texts = docs.select(F.col(id_col).alias("id"), F.encode(whole_text(text_col), "UTF-8").alias("text")).join(chosen, "id")
+    texts = materialize(texts, folder, "texts")
+    before = Window.partitionBy("label").orderBy(order, "id", "text").rowsBetween(Window.unboundedPreceding, -1)
     sample = (
-        docs.select(F.col(id_col).alias("id"), F.when(size <= bytes_per_text, text).otherwise(F.concat(*slices)).alias("text"))
-        .join(chosen, "id")
+        texts.withColumn("before", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0)))
+        .where(F.col("before") < bytes_per_class)
         .select("label", "text", F.pmod(F.xxhash64("id", F.lit(12)), F.lit(2)).alias("half"))
-        .orderBy(order, "text")
+        .orderBy("label", "text")
         .collect()
     )
     texts = {(n, half): [bytes(r.text) for r in sample if (r.label, r.half) == (n, half)] for n in (0, 1) for half in (0, 1)}

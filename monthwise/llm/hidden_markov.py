@@ -29,6 +29,8 @@ from monthwise.sources.tables import run_folder
 END = b"\n"
 FREQUENT_WORDS = 16_384
 ENDINGS = 4_096
+#: Tokens of a piece of text from which the first states are learned.
+PIECE_TOKENS = 250
 #: Text positions times texts that are computed at once (about 40 MB of state probabilities).
 CELLS = 600_000
 #: Distinct words that a task counts before it hands the counts on.
@@ -65,7 +67,6 @@ class HiddenMarkovModel:
         return seen / seen.sum()
 
 
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word``, ``ending`` and ``count`` of all tokens of ``text``, added up in the tasks first."""
 
@@ -175,6 +176,16 @@ def _first_guess(model: HiddenMarkovModel, sequences: list[np.ndarray], states:
     return model
 
 
+def _sampled_pieces(encoded: DataFrame, pieces: int) -> list[np.ndarray]:
+    """About ``pieces`` pieces of ``PIECE_TOKENS`` tokens, from all along all texts and evenly from all tasks."""
+    size = 2 * PIECE_TOKENS  # in bytes
+    every = encoded.select("row", "classes", F.explode(F.sequence(F.lit(0), F.floor((F.length("classes") - 1) / size))).alias("n"))
+    many = every.count()
+    chosen = every.where(F.pmod(F.xxhash64("row", "n"), F.lit(max(many, 1))) < pieces)
+    found = chosen.select("row", "n", F.substring("classes", F.col("n").cast("int") * size + 1, F.lit(size)).alias("piece"))
+    return [np.frombuffer(r["piece"], "<u2") for r in sorted(found.collect())]
+
+
 def _sequences(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), "<u2") for x in column]
 
@@ -201,12 +212,15 @@ def _baum_welch(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovMod
 
 def _vocabulary(counts: DataFrame) -> HiddenMarkovModel:
     """The classes and their counts; the states' tables are still empty."""
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
-    frequent = {bytes(r["word"]): n for n, r in enumerate(top)}
     ending_tokens, ending_words = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for r in counts.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("words")).collect():
         ending_tokens[r["ending"]], ending_words[r["ending"]] = r["tokens"], r["words"]
     total_tokens, total_words = int(ending_tokens.sum()), int(ending_words.sum())
+    # Only words about as frequent as the last one that counts are sorted and sent on.
+    share = max(0.0, 1 - 1.01 * FREQUENT_WORDS / max(total_words, 1))
+    least = counts.agg(F.percentile_approx("count", F.lit(share), F.lit(100_000))).first()[0] or 0
+    top = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+    frequent = {bytes(r["word"]): n for n, r in enumerate(top)}
     for r in top:
         ending_tokens[r["ending"]] -= r["count"]
         ending_words[r["ending"]] -= 1
@@ -281,14 +295,14 @@ def likelihoods(
     text_col: str = "text",
     states: int = 8,
     passes: int = 4,
-    sample_texts: int = 1500,
+    sample_pieces: int = 3000,
 ) -> DataFrame:
     """Train on the rows that aren't ``held_out``, and score every row's whole text.
 
     Returns the id, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (those in the training
     texts), ``train_tokens``, ``base_score`` (log10 probability by word counts alone, one added to
-    each) and ``score`` (log10 probability under the model). Where to start is found on
-    ``sample_texts`` texts, at most 1000 words of each; ``passes`` passes over all training texts
+    each) and ``score`` (log10 probability under the model). Where to start is found on about
+    ``sample_pieces`` pieces from all along the texts; ``passes`` passes over all training texts
     follow. Null and empty texts are an end alone; a null ``held_out`` is false. Repeated rows count
     each; null ids are kept; other columns are ignored. If all rows are held out, no word is known.
     """
@@ -298,8 +312,7 @@ def likelihoods(
     model = _vocabulary(counts)
     encoded = materialize(_encode(rows, model), folder, "encoded")
     training = encoded.where("not held_out")
-    sample = training.orderBy(F.xxhash64("row")).limit(sample_texts).select(F.substring("classes", 1, 2000).alias("classes"))
-    model = _first_guess(model, [np.frombuffer(r[0], "<u2") for r in sample.collect()], states, passes=12)
+    model = _first_guess(model, _sampled_pieces(training, sample_pieces), states, passes=12)
     for _ in range(passes):
         model = _baum_welch(training, model)
 
