@@ -49,8 +49,8 @@ def test_constraint_violations(spark):
     df = spark.createDataFrame([(i, *r, "2020-01-01") for i, r in enumerate(rows)], "sales_id long, d string, year int, month int, month_name string, naics_code string, kind_of_business string, s double, t string")
     df = df.select("sales_id", F.col("d").cast("date").alias("sales_date"), "year", "month", "month_name", "naics_code", "kind_of_business",
                    F.col("s").cast("decimal(18,2)").alias("sales"), F.col("t").cast("timestamp").alias("created_at"))
-    found = {r[0]: r[1] for r in checks.constraint_violations(df).collect()}
-    assert sum(found.values()) >= 4 and all(n in (0, 1) for n in found.values())
+    found = {r.rule: r.violations for r in checks.constraint_violations(df).collect()}
+    assert {rule: n for rule, n in found.items() if n} == {"sales_date_not_null": 1, "month_range": 1, "label_width": 1, "unique_key": 1}
 
 
 def test_requested_series_without_figures(spark, sales):
