@@ -94,15 +94,17 @@ def rolling_trend(sales: DataFrame, label: str, n: int = 12) -> DataFrame:
     return out.select(DATE, SALES, f"rolling_{n}").orderBy(DATE)
 
 
-def series_align(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Selected series on their shared axis, one row per label and axis date.
+def selected_dates(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Each selected series' observed dates: its ``position``, the number of rows ``_n`` and the value."""
+    return selected_rows(sales, labels).groupBy("position", DATE).agg(F.count(F.lit(1)).alias("_n"), F.max(SALES).alias(SALES))
+
+
+def align_dates(per_date: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """:func:`selected_dates` on their shared axis, one row per label and axis date.
 
     Each series has one value per date, so an axis date holds at most one value per selected
     label; listing every position of the selection beside them fills the gaps without any join.
     """
-    per_date = selected_rows(sales, labels).groupBy("position", DATE).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(SALES).alias(SALES)
-    )
     per_date = fail_when(per_date, F.col("_n") > 1, REPEATED_DATE_MESSAGE)
     axis = per_date.groupBy(DATE).agg(F.map_from_entries(F.collect_list(F.struct("position", SALES))).alias("_values"))
     every = axis.select(DATE, "_values", F.explode(F.sequence(F.lit(1), F.lit(len(labels)))).alias("position"))
@@ -110,6 +112,11 @@ def series_align(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
     return long.withColumn(LABEL, _label_at(labels, F.col("position")))
 
 
+def series_align(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Selected series on their shared axis."""
+    return align_dates(selected_dates(sales, labels), labels)
+
+
 def _axis_window(n: int | None = None) -> Window:
     w = Window.partitionBy("position").orderBy(DATE)
     return w.rowsBetween(-(n - 1), 0) if n else w
@@ -215,8 +222,13 @@ def _wide(long: DataFrame, index: str, value: str, labels: Sequence[str]) -> Dat
     return long.groupBy(index).agg(*cols).orderBy(index)
 
 
+def pivot_dates(per_date: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """:func:`selected_dates` as one row per date, one column per label."""
+    return _wide(align_dates(per_date, labels), DATE, SALES, labels)
+
+
 def monthly_pivot(sales: DataFrame, labels: Sequence[str]) -> DataFrame:
-    return _wide(series_align(sales, labels), DATE, SALES, labels)
+    return pivot_dates(selected_dates(sales, labels), labels)
 
 
 def annual_pivot(sales: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -122,9 +122,9 @@ def annual_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One column per selected series; fails, with their number, when rows share a series' date."""
     sales, labels = sales_table(spark, data_dir), group_labels(spark, data_dir, GROWTH_TRIO)
-    observed = S.selected_rows(sales, labels).where(F.col(S.SALES).isNotNull())
-    require_no_surplus(duplicate_keys(observed, ["position", S.DATE]))
-    return S.monthly_pivot(sales, labels)
+    per_date = write_once(S.selected_dates(sales, labels), run_folder(spark, "monthly_pivot"), "by_date")
+    require_no_surplus(per_date.select((F.col("_n") - 1).alias("surplus")))
+    return S.pivot_dates(per_date, labels)
 
 
 def total_growth(spark: SparkSession, data_dir: str) -> DataFrame:
