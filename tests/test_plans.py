@@ -6,15 +6,26 @@ import re
 
 import pytest
 
+from monthwise.operators import series as S
 from monthwise.plans import analysis, extract_jobs, sheet_jobs, workbook_jobs
 
+
+def _trends(spark, data_dir):
+    """The whole plan from the sales table on; the job of this name writes a table midway."""
+    return S.all_series_rolling_trend(analysis.sales_table(spark, data_dir)).rows
+
+
+def _changes(spark, data_dir):
+    return S.all_series_pct_change(analysis.sales_table(spark, data_dir)).rows
+
+
 JOBS = {
     "rolling_trend": analysis.rolling_trend,
     "series_align": analysis.series_align,
     "contribution_share": analysis.contribution_share,
     "series_order": analysis.series_order,
-    "all_series_rolling_trend": analysis.all_series_rolling_trend,
-    "all_series_pct_change": analysis.all_series_pct_change,
+    "all_series_rolling_trend": _trends,
+    "all_series_pct_change": _changes,
     "all_series_growth_ranking": analysis.all_series_growth_ranking,
     "series_code_conflicts": analysis.series_code_conflicts,
     "load_summary": analysis.load_summary,
@@ -47,7 +58,7 @@ def test_workbook_decoding_is_the_only_python_step(spark, sf001):
 
 
 def test_scans_are_pruned(spark, sf001):
-    plan = _plan(analysis.all_series_rolling_trend(spark, sf001))
+    plan = _plan(_trends(spark, sf001))
     schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
     assert schemas == {"struct<sales_date:date,kind_of_business:string,sales:decimal(18,2)>",
                        "struct<kind_of_business:string>"}
@@ -58,7 +69,7 @@ def test_scans_are_pruned(spark, sf001):
 
 
 def test_heavy_aggregations_are_hash_based(spark, sf001):
-    plan = _plan(analysis.all_series_pct_change(spark, sf001))
+    plan = _plan(_changes(spark, sf001))
     assert "HashAggregate(keys=[_groupingexpression" in plan or "HashAggregate(keys=[series" in plan
     per_date = [line for line in plan.splitlines() if "partial_count(sales" in line]
     assert per_date and all("HashAggregate" in line for line in per_date)
