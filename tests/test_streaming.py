@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from monthwise.operators import extract as X
 from monthwise.plans.workbook_jobs import FileIngest
-from monthwise.streaming import extract_latest, workbook_ingest
+from monthwise.streaming import extract_latest, keyed_latest, workbook_ingest
 from monthwise.streaming.batch_log import BatchLog
 from tests.test_sheets import LAYOUT
 from tests.test_workbook import make_xlsx
@@ -67,6 +67,49 @@ def test_a_year_without_new_rows_keeps_its_folder(spark):
     assert found == {(2020, 1.0), (2021, 3.0), (2022, 4.0)}
 
 
+def test_keyed_state_holds_the_latest_figures_and_reports_settled_years(spark):
+    """Made-up deliveries, each read after a restart; the third arrives late, the last is partly unreadable."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    day = lambda month, n: dt.datetime(2024, month, n)
+    deliveries = [
+        [("a", day(1, 1), "2020", "Jan", "44", "1.0"), ("a", day(1, 1), "2020", "Feb", "44", "2.0"),
+         ("a", day(1, 1), "2021", "Jan", "44", "5.0"), ("a", day(1, 1), "2020", "Jan", "NULL", "NULL")],
+        [("b", day(2, 15), "2021", "Jan", "44", "6.0")],
+        [("c", day(1, 10), "2020", "Feb", "44", "9.0"), ("c", day(1, 10), "2021", "Jan", "44", "7.0")],
+        [("d", day(4, 1), "2022", "Mar", "44", "3.0"), ("e", day(4, 1), "abc", "Jan", "44", "8.0")],
+    ]
+    store = spark.conf.get(keyed_latest.STATE_STORE, None)
+    reports = []
+    for lines in deliveries:
+        rows = [(f, t, i + 2, y, m, code, "Bakeries", v) for i, (f, t, y, m, code, v) in enumerate(lines)]
+        spark.createDataFrame(rows, extract_latest.EXTRACT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        keyed_latest.run(spark, f"{root}/landing", f"{root}/state")
+        found = keyed_latest.settled_years(spark, f"{root}/state").collect()
+        reports.append({(r["naics_code"], r["year"]): (r["months"], r["sales"] and float(r["sales"]), r["settled_at"]) for r in found})
+    late = day(2, 15) + dt.timedelta(28)
+    first = {("44", 2020): (2, 3.0, day(1, 29)), (None, 2020): (0, None, day(1, 29))}
+    assert reports == [{}, first, first, {**first, ("44", 2020): (2, 10.0, late), ("44", 2021): (1, 6.0, late)}]
+
+    latest = keyed_latest.latest(spark, f"{root}/state")
+    figures = {(r["naics_code"], str(r["sales_date"]), r["source_file"], r["sales"] and float(r["sales"])) for r in latest.collect()}
+    assert figures == {
+        ("44", "2020-01-01", "a", 1.0), ("44", "2020-02-01", "c", 9.0), ("44", "2021-01-01", "b", 6.0),
+        ("44", "2022-03-01", "d", 3.0), (None, "2020-01-01", "a", None),
+    }
+    assert [r["source_file"] for r in keyed_latest.quarantine(spark, f"{root}/state").collect()] == ["e"]
+    assert spark.conf.get(keyed_latest.STATE_STORE, None) == store
+    extract_latest.run(spark, f"{root}/landing", f"{root}/tables")
+    assert sorted(map(repr, latest.collect())) == sorted(map(repr, extract_latest.latest(spark, f"{root}/tables").collect()))
+
+
+def test_keyed_state_without_deliveries_is_empty(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    spark.createDataFrame([], extract_latest.EXTRACT_SCHEMA).write.parquet(f"{root}/landing")
+    keyed_latest.run(spark, f"{root}/landing", f"{root}/state")
+    assert keyed_latest.latest(spark, f"{root}/state").count() == 0
+    assert keyed_latest.settled_years(spark, f"{root}/state").count() == 0
+
+
 def test_workbook_stream_appends_each_workbook_once(spark):
     root = tempfile.mkdtemp(prefix="wb-stream-")
     landing = os.path.join(root, "landing")
