@@ -76,12 +76,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     rule the verdict is ``default``. A null address, or one without ``://``, has an empty host
     and path. Rules without a host fit nothing. Repeated rows stay; other columns are ignored.
 
-    Equal addresses are judged once. They are dealt to as many sweeps as there are shuffle
-    partitions, each with all rules, so no host's addresses must fit one task.
+    Equal addresses are judged once. The sorted rules and addresses are cut into ranges, one to a
+    sweep, and each sweep starts with the rule that was active at the end of the ranges before it. So no
+    host's addresses must fit one task, and no rule is read twice.
     """
-    spark = pages.sparkSession
-    sweeps = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = run_folder(spark, "url_rules")
+    folder = run_folder(pages.sparkSession, "url_rules")
     rows = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     events = materialize(_events(rules), folder, "events")
     lengths = [r[0] for r in events.select(F.length("prefix")).distinct().collect()]  # at most a path's length
@@ -91,20 +90,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
         F.explode(F.transform(prefixes, lambda n: F.substring("path", F.lit(1), n))).alias("prefix"),
         _host_key(F.col("host")).alias("key"),
         F.lit(None).cast(events.schema["now"].dataType).alias("now"),
-        F.pmod(F.xxhash64("host", "path"), F.lit(sweeps)).cast("int").alias("sweep"),
+        F.xxhash64("host", "path").alias("spread"),  # lets a range end between addresses of one host
         "host",
         "path",
     )
-    boundaries = events.select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.lit(sweeps - 1))).alias("sweep"),
-        F.lit(None).cast("string").alias("host"),
-        F.lit(None).cast("string").alias("path"),
-    )
-    sweep = Window.partitionBy("prefix", "sweep").orderBy("key", F.col("now").isNull())
+    asked = asked.join(events.select("prefix").distinct(), "prefix", "left_semi")
+    order = [F.col("prefix"), F.col("key"), F.col("spread").asc_nulls_first()]
+    points = asked.unionByName(events, allowMissingColumns=True).repartitionByRange(*order)
+    points = materialize(points.withColumn("range", F.spark_partition_id()), folder, "points")
+
+    change = F.when(F.col("now").isNotNull(), F.struct("prefix", "key", "now"))
+    ends = points.groupBy("range").agg(F.max(change).alias("change"))  # a row for each range
+    before = ends.select("range", F.max("change").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    sweep = Window.partitionBy("range").orderBy(*order)
     fitting = (
-        asked.unionByName(boundaries)
-        .withColumn("active", F.last("now", ignorenulls=True).over(sweep)["rule"])
+        points.join(F.broadcast(before), "range")
+        .withColumn("last", F.coalesce(F.last(change, ignorenulls=True).over(sweep), "before"))
+        .withColumn("active", F.when(F.col("last.prefix") == F.col("prefix"), F.col("last.now.rule")))
         .where(F.col("host").isNotNull() & F.col("active").isNotNull())
     )
     longest = fitting.groupBy("host", "path").agg(

@@ -121,3 +121,18 @@ def test_rules_equal_trying_each_one(spark):
     assert found == {i: _judge(u) for i, u in enumerate(urls)}
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert {r.verdict for r in judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+
+
+def test_rules_reach_addresses_in_later_ranges(spark):
+    """A host with most addresses spans several ranges; its rules are read in the first of them."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        urls = [f"http://www.example.com/en/{n}" for n in range(300)] + [f"http://{h}/es/{n}" for h in ("a.net", "net", "org") for n in range(9)]
+        pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+        rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+        found = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, rules).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert found == {i: _judge(u) for i, u in enumerate(urls)}
