@@ -6,7 +6,7 @@ differ in at most ``max_distance`` bits are linked, and linked documents form a
 
 Candidates: among any ``max_distance + 1`` parts of a fingerprint one is equal in both, and
 again one of as many parts of the other bits. Fingerprints that share such a key are compared
-through a pivot table, the Hamming distances to reference fingerprints: two fingerprints can't
+through a pivot table, each one's Hamming distances to reference fingerprints, computed once: two fingerprints can't
 be closer to each other than their distances to any reference differ, so a pair with one
 larger difference is discarded, and the survivors' own distance decides. No link is lost.
 """
@@ -14,11 +14,12 @@ larger difference is discarded, and the survivors' own distance decides. No link
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.components import connected_components
@@ -27,8 +28,8 @@ from monthwise.llm.tables import materialize, whole_text
 from monthwise.sources.tables import run_folder
 
 HASH_SEED = 42
-#: Reference fingerprints of the pivot table: fixed random bits.
-PIVOTS = np.random.default_rng(2024).integers(0, 2**63, 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Reference fingerprints of the pivot table: fixed random bits, eight to a column of the table.
+PIVOTS = np.random.default_rng(2024).integers(-(2**63), 2**63, (2, 8), dtype=np.int64)
 
 
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
@@ -78,6 +79,15 @@ def _key_masks(max_distance: int) -> list[int]:
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
+def pivot_distances(prints: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` with its Hamming distances to the pivots, a byte each in ``near_0`` and ``near_1``."""
+    packed = []
+    for n, pivots in enumerate(PIVOTS.tolist()):
+        distances = [F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(pivot))).cast("long") for pivot in pivots]
+        packed.append(reduce(Column.bitwiseOR, (F.shiftleft(d, 8 * byte) for byte, d in enumerate(distances))).alias(f"near_{n}"))
+    return prints.select("fingerprint", *packed)
+
+
 def near_links(prints: DataFrame, max_distance: int, folder: str) -> DataFrame:
     """Links (``a``, ``b``) that join all distinct fingerprints within ``max_distance`` bits.
 
@@ -87,19 +97,19 @@ def near_links(prints: DataFrame, max_distance: int, folder: str) -> DataFrame:
         F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(F.lit(mask)))
         for n, mask in enumerate(_key_masks(max_distance))
     ]
-    keyed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-    pivots = PIVOTS
+    keyed = materialize(pivot_distances(prints), folder, "pivot_distances").select("*", F.explode(F.array(*keys)).alias("key"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in complete_runs(batches, "_block"):
             block = table["_block"].to_numpy()
             bits = table["fingerprint"].to_numpy().view(np.uint64)
-            distances = np.bitwise_count(bits[:, None] ^ pivots).astype(np.int8)
+            packed = np.column_stack([table["near_0"].to_numpy(), table["near_1"].to_numpy()])
+            distances = packed.astype("<i8").view(np.int8)
             order = np.lexsort((distances[:, 0], block))
             block, bits, distances = block[order], bits[order], distances[order]
             first, forest = distances[:, 0], Forest(len(bits))
             for i, j in pairs(block, lambda i, j: first[j] - first[i] <= max_distance):
-                for pivot in range(1, len(pivots)):
+                for pivot in range(1, distances.shape[1]):
                     keep = np.abs(distances[i, pivot] - distances[j, pivot]) <= max_distance
                     i, j = i[keep], j[keep]
                 keep = np.bitwise_count(bits[i] ^ bits[j]) <= max_distance
@@ -111,7 +121,7 @@ def near_links(prints: DataFrame, max_distance: int, folder: str) -> DataFrame:
 
     return (
         blocked(keyed, "key", "fingerprint", folder)
-        .select("_block", "fingerprint")
+        .select("_block", "fingerprint", "near_0", "near_1")
         .repartition("_block")
         .sortWithinPartitions("_block")
         .mapInArrow(run, "a long, b long")
