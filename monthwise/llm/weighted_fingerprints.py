@@ -125,10 +125,9 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = SAM
     """
 
     def run(*texts: pa.Array) -> pa.Array:
-        values = [column.to_pylist() for column in texts]
-        made: list[list[bytes]] = [[] for _ in values]
-        for at in range(0, len(values[0]), 500):
-            parts = [column[at : at + 500] for column in values]
+        made: list[list[bytes]] = [[] for _ in texts]
+        for at in range(0, len(texts[0]), 500):
+            parts = [column.slice(at, 500).to_pylist() for column in texts]
             # the texts of a row side by side: where they are alike, their words are drawn once
             distinct = list(dict.fromkeys(text for row in zip(*parts) for text in row))
             known = dict(zip(distinct, fingerprints(distinct, samples)))
