@@ -20,8 +20,7 @@ from monthwise.operators.ordering import global_row_number
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
-#: Turns that a part of a long conversation has of its own, and before them. Conversations of up to
-#: twice as many turns are formatted from their first turn on.
+#: Turns that a part of a conversation has of its own, and before them.
 PART_TURNS = 32
 #: A character for private use, which stands for a turn's text when its place is looked for.
 PROBE = "\ue000"
@@ -102,14 +101,13 @@ def _format(rows: DataFrame, template: Template, learned: frozenset[str]) -> Dat
                     formatter.add(turn)
                     ahead += 1
                     continue
-                position = len(formatter.turns) if r["number"] is None else r["number"]
                 nearer = formatter.turns[ahead // 2 :]
                 added, probe, steady = formatter.add(turn)
                 if ahead:  # a turn's part must not depend on turns far back
                     steady = steady and template([*nearer, turn]) == template(nearer) + added
                     ahead = 0
                 place = _text_place(added, probe) if steady and turn[0] in learned else None
-                out.append((r["conv"], position, added, *(place or (None, None)), steady))
+                out.append((r["conv"], r["number"], added, *(place or (None, None)), steady))
             columns = zip(*out) if out else [()] * len(_PART_TYPES)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PART_TYPES.values())], list(_PART_TYPES))
 
@@ -131,11 +129,12 @@ def format_conversations(
     ``loss_end``: the characters of ``formatted`` from which a model learns, the texts of
     ``learned_roles``; null elsewhere. The parts in order are the conversation's whole text, if all
     are ``steady``. ``steady`` is false where the template changed what it had written before, or
-    shows that it looks back further than a part of a long conversation reaches; then nothing is learned.
+    shows that it looks back further than a part of a conversation reaches; then nothing is learned.
 
     Turns go by their number, missing numbers last, equal ones by role and text. A missing role or
     text counts as empty. Repeated rows are turns of their own; rows without an id are one conversation.
-    A conversation of any length is cut into parts, each formatted after the turns before it.
+    Every conversation is cut into parts, each formatted after the turns before it. So what a turn gives
+    depends on those before it only, never on how many follow.
     """
     rows = conversations.select(
         F.col(id_col).cast("long").alias("conv"),
@@ -144,19 +143,13 @@ def format_conversations(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     order = [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
-    long = rows.groupBy("conv").count().where(F.col("count") > 2 * PART_TURNS).select(F.col("conv").alias("_long"))
-    same = F.col("conv").eqNullSafe(F.col("_long"))
-    short = rows.join(long, same, "left_anti").withColumn("part", F.lit(0).cast("long")).withColumn("ahead", F.lit(False))
-    short = short.withColumn("number", F.lit(None).cast("long"))
-    parts = short
-    if not long.isEmpty():
-        numbered = global_row_number(rows.join(long, same, "left_semi"), [F.asc("conv"), *order], "number")
-        firsts = numbered.groupBy(F.col("conv").alias("_conv")).agg(F.min("number").alias("_first"), F.max("number").alias("_last"))
-        numbered = numbered.join(firsts, F.col("conv").eqNullSafe(F.col("_conv")))
-        own = F.floor((F.col("number") - F.col("_first")) / PART_TURNS)
-        last = F.floor((F.col("_last") - F.col("_first")) / PART_TURNS)
-        numbered = numbered.withColumn("part", F.explode(F.sequence(own, F.least(own + 1, last))))
-        numbered = numbered.withColumn("ahead", F.col("part") > own).withColumn("number", F.col("number") - F.col("_first"))
-        parts = short.unionByName(numbered.select(*short.columns))
-    spread = parts.repartition("conv", "part").sortWithinPartitions("conv", "part", F.asc("number"), *order)
+    numbered = global_row_number(rows, [F.asc("conv"), *order], "number")
+    firsts = numbered.groupBy(F.col("conv").alias("_conv")).agg(F.min("number").alias("_first"), F.max("number").alias("_last"))
+    numbered = numbered.join(firsts, F.col("conv").eqNullSafe(F.col("_conv")))
+    own = F.floor((F.col("number") - F.col("_first")) / PART_TURNS)
+    last = F.floor((F.col("_last") - F.col("_first")) / PART_TURNS)
+    parts = numbered.withColumn("part", F.explode(F.sequence(own, F.least(own + 1, last)))).select(
+        "conv", "part", (F.col("number") - F.col("_first")).alias("number"), (F.col("part") > own).alias("ahead"), "role", "text"
+    )
+    spread = parts.repartition("conv", "part").sortWithinPartitions("conv", "part", "number")
     return _format(spread, template, frozenset(learned_roles)).withColumnRenamed("conv", id_col)

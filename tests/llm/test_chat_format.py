@@ -65,6 +65,13 @@ def test_templates_that_look_far_back_are_found(spark):
     assert [r.position for r in found[1] if not r.steady] == [PART_TURNS, 2 * PART_TURNS]
 
 
+def test_a_turn_does_not_depend_on_how_many_follow(spark):
+    sizes = [PART_TURNS + 8, 2 * PART_TURNS, 2 * PART_TURNS + 1]
+    found = _parts(format_conversations(_frame(spark, {n: [("assistant", "t")] * n for n in sizes}), _numbering))
+    shown = [[tuple(r)[1:] for r in found[n]] for n in sizes]
+    assert shown[0] == shown[1][: sizes[0]] and shown[1] == shown[2][: sizes[1]]
+
+
 def test_odd_turns(spark):
     rows = [(1, None, None, None), (1, 1, "user", "b"), (1, 1, "user", "b"), (None, 1, "assistant", ""), (1, 0, "assistant", "long " * 99_999)]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
