@@ -16,7 +16,9 @@ also how outputs name the series.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add, and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -255,10 +257,10 @@ class SeriesResult(NamedTuple):
 def series_names(sales: DataFrame) -> DataFrame:
     """Each series' display name, its smallest spelling in code-point order.
 
-    Taken from the distinct (series, spelling) pairs, which a keys-only hash aggregation
-    finds; the string minimum then runs over those few rows, not over every sales row.
+    Taken from the distinct spellings, which a keys-only hash aggregation finds; comparison keys
+    and the string minimum then take those few rows, not every sales row.
     """
-    pairs = sales.select(label_key(LABEL).alias("series"), F.col(LABEL)).distinct()
+    pairs = sales.select(LABEL).distinct().select(label_key(LABEL).alias("series"), LABEL)
     return pairs.groupBy("series").agg(F.min(LABEL).alias(LABEL))
 
 
@@ -353,19 +355,25 @@ def seasonal_adjustment(sales: DataFrame, folder: str | None = None) -> SeriesRe
     NULL unless all are observed. A month's index is the mean of sales / trend over the years, where
     the trend is positive; its factor is the index relative to the mean of all twelve. Factors and
     adjusted sales are NULL for a series in which an index is missing or not positive. All steps are
-    windows over one partitioning by series, whose size the calendar bounds.
+    windows over one partitioning by series, whose size the calendar bounds. Sums over the months
+    around each row are differences of running totals, which are exact and take each row once.
     """
     per_date, names = series_dates(sales, folder)
     series = Window.partitionBy("series")
     by_month = series.orderBy(F.year(DATE) * 12 + F.month(DATE))
-    wide, inner = by_month.rangeBetween(-6, 6), by_month.rangeBetween(-5, 5)
-    doubled = (F.sum(SALES).over(wide) + F.sum(SALES).over(inner)).cast("double")
-    rows = single_valued(per_date).withColumn("trend", F.when(F.count(SALES).over(wide) == 13, doubled / 24.0))
+
+    def around(total: Callable[[str], Column], months: int) -> Column:
+        up_to, before = (total(SALES).over(by_month.rangeBetween(Window.unboundedPreceding, n)) for n in (months, -months - 1))
+        return up_to - F.coalesce(before, F.lit(0))
+
+    doubled = (around(F.sum, 6) + around(F.sum, 5)).cast("double")
+    rows = single_valued(per_date).withColumn("trend", F.when(around(F.count, 6) == 13, doubled / 24.0))
     rows = rows.withColumn("_ratio", F.when(F.col("trend") > 0, F.col(SALES).cast("double") / F.col("trend")))
     means = [F.avg(F.when(F.month(DATE) == m, F.col("_ratio"))).over(series) for m in range(1, 13)]
     rows = rows.withColumn("_index", F.array(*means))
-    mean = F.aggregate("_index", F.lit(0.0), lambda total, x: total + x) / 12.0
-    factor = F.when(F.forall("_index", lambda x: x > 0), F.element_at("_index", F.month(DATE)) / mean)
+    indexes = [F.get("_index", F.lit(m)) for m in range(12)]
+    positive = reduce(and_, [index > 0 for index in indexes])
+    factor = F.when(positive, F.element_at("_index", F.month(DATE)) / (reduce(add, indexes) / 12.0))
     rows = rows.withColumn("seasonal_factor", factor).join(names, "series")
     adjusted = (F.col(SALES).cast("double") / F.col("seasonal_factor")).alias("adjusted_sales")
     return SeriesResult(
