@@ -10,19 +10,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.series import DATE, LABEL, SALES
 
 #: Rows that a segment of a series has at least; series of less than two segments are left out.
 SEGMENT_ROWS = 12
+#: Series whose months are compared together.
+TOGETHER = 256
 
 
-def _median(values: Column) -> Column:
-    ordered, size = F.sort_array(values), F.size(values)
-    middle = [F.get(ordered, F.floor((size - odd) / 2).cast("int")) for odd in (1, 0)]
-    return (middle[0] + middle[1]) / 2
+def _medians(values: np.ndarray) -> np.ndarray:
+    """The median of each row's numbers; NaN stands for none."""
+    ordered, size = np.sort(values, axis=1), np.isfinite(values).sum(axis=1)
+    row = np.arange(len(values))
+    return (ordered[row, (size - 1) // 2] + ordered[row, size // 2]) / 2
+
+
+def _near_rows(values: np.ndarray, series: np.ndarray, near: int) -> np.ndarray:
+    """Each row's value with those of up to ``near`` rows before and after it in its series, else NaN."""
+    at = np.arange(len(values))[:, None] + np.arange(-near, near + 1)
+    inside = np.clip(at, 0, len(values) - 1)
+    return np.where((at == inside) & (series[inside] == series[:, None]), values[inside], np.nan)
 
 
 def unusual_months(adjusted: DataFrame, near: int = 6, spreads: float = 5.0) -> DataFrame:
@@ -30,17 +40,37 @@ def unusual_months(adjusted: DataFrame, near: int = 6, spreads: float = 5.0) ->
 
     A month is compared with up to ``near`` observed ones before and after it. The median distance from
     their median, scaled to a standard deviation, is the spread, so that one outlier doesn't hide the
-    next. Differences of up to 1% never count.
+    next. Differences of up to 1% never count. A series is one row with all its months, as the calendar
+    bounds them.
     """
-    window = Window.partitionBy(LABEL).orderBy(DATE).rowsBetween(-near, near)
-    rows = adjusted.where(F.col("adjusted_sales").isNotNull()).withColumn("_near", F.collect_list("adjusted_sales").over(window))
-    rows = rows.withColumn("_usual", _median(F.col("_near")))
-    rows = rows.withColumn("_spread", 1.4826 * _median(F.transform("_near", lambda x: F.abs(x - F.col("_usual")))))
-    apart = F.col("adjusted_sales") - F.col("_usual")
-    far = (F.abs(apart) > spreads * F.col("_spread")) & (F.abs(apart) > 0.01 * F.abs("_usual"))
-    deviations = F.when(F.col("_spread") > 0, apart / F.col("_spread")).otherwise(F.signum(apart) * F.lit(float("inf")))
-    usual_sales = F.col("_usual") * F.col("seasonal_factor")
-    return rows.where(far).select(LABEL, DATE, SALES, usual_sales.alias("usual_sales"), deviations.alias("deviations"))
+    fields = {DATE: "dates", SALES: "figures", "adjusted_sales": "values", "seasonal_factor": "factors"}
+    months = F.sort_array(F.collect_list(F.struct(*fields))).alias("_months")
+    series = adjusted.where(F.col("adjusted_sales").isNotNull()).groupBy(LABEL).agg(months)
+    series = series.select(LABEL, *[F.col(f"_months.{field}").alias(name) for field, name in fields.items()])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(n, TOGETHER) for b in batches for n in range(0, b.num_rows, TOGETHER)):
+            row = np.repeat(np.arange(batch.num_rows), batch.column("dates").value_lengths().to_numpy(zero_copy_only=False))
+            values, factors = (batch.column(n).flatten().to_numpy(zero_copy_only=False) for n in ("values", "factors"))
+            around = _near_rows(values, row, near)
+            usual = _medians(around)
+            spread = 1.4826 * _medians(np.abs(around - usual[:, None]))
+            apart = values - usual
+            far = np.flatnonzero((np.abs(apart) > spreads * spread) & (np.abs(apart) > 0.01 * np.abs(usual)))
+            with np.errstate(divide="ignore"):
+                deviations = apart[far] / spread[far]
+            found = pa.array(far)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(LABEL).take(pa.array(row[far])),
+                    *(batch.column(n).flatten().take(found) for n in ("dates", "figures")),
+                    *map(pa.array, (usual[far] * factors[far], deviations)),
+                ],
+                [LABEL, DATE, SALES, "usual_sales", "deviations"],
+            )
+
+    amount = adjusted.schema[SALES].dataType.simpleString()
+    return series.mapInArrow(run, f"{LABEL} string, {DATE} date, {SALES} {amount}, usual_sales double, deviations double")
 
 
 def cheapest_cut(x: np.ndarray, y: np.ndarray, penalty: float) -> list[int]:
