@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.text import is_blank, label_key, strip
+from monthwise.operators.ordering import bring_together
 
 
 class CheckFailed(RuntimeError):
@@ -33,7 +34,7 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     as two duplicates.
     """
     return (
-        df.groupBy(*keys)
+        bring_together(df.select(*keys), *keys).groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .withColumn("surplus", F.col("copies") - 1)
