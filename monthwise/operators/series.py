@@ -25,9 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.numbers import percent_change, ratio
-from monthwise.functions.text import label_column_name, label_key
+from monthwise.functions.text import label_column_name, label_key, smallest
 from monthwise.operators.checks import CheckFailed, fail_when
-from monthwise.operators.ordering import global_row_number
+from monthwise.operators.ordering import bring_together, global_row_number
 from monthwise.sources.tables import literal_rows, run_folder, write_once
 
 DATE, LABEL, SALES = "sales_date", "kind_of_business", "sales"
@@ -261,18 +261,18 @@ def series_names(sales: DataFrame) -> DataFrame:
     and the string minimum then take those few rows, not every sales row.
     """
     pairs = sales.select(LABEL).distinct().select(label_key(LABEL).alias("series"), LABEL)
-    return pairs.groupBy("series").agg(F.min(LABEL).alias(LABEL))
+    return pairs.groupBy("series").agg(smallest(LABEL).alias(LABEL))
 
 
 def per_series_date(sales: DataFrame) -> DataFrame:
     """One row per (series, date): the number of non-NULL rows and the value.
 
-    Hash aggregation with a map-side partial step, so a label holding a third of all rows
-    is reduced to one row per date and map task before it moves.
+    Nearly every row has a series and date of its own. A label that holds a third of all rows is
+    still spread over its dates.
     """
-    return sales.groupBy(label_key(LABEL).alias("series"), DATE).agg(
-        F.count(SALES).alias("_n"), F.max(SALES).alias(SALES)
-    )
+    rows = sales.select(label_key(LABEL).alias("series"), DATE, SALES)
+    by_date = bring_together(rows, "series", DATE).groupBy("series", DATE)
+    return by_date.agg(F.count(SALES).alias("_n"), F.max(SALES).alias(SALES))
 
 
 def series_dates(sales: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -316,8 +316,8 @@ def table_axis(sales: DataFrame) -> list:
 def all_series_pct_change(sales: DataFrame, folder: str | None = None) -> SeriesResult:
     """Month-over-month percent change of every series on the table's common axis.
 
-    Each series gathers its (date, value) pairs into a map, bounded by the calendar, then
-    the axis is exploded per series; the lag window reuses the series partitioning.
+    Each series gathers its (date, value) pairs into a map, bounded by the calendar. Every
+    axis date then looks up its own value and that of the date before it, without sorting.
     """
     per_date, names = series_dates(sales, folder)
     axis = table_axis(per_date)
@@ -326,11 +326,10 @@ def all_series_pct_change(sales: DataFrame, folder: str | None = None) -> Series
         F.map_from_entries(F.collect_list(F.when(F.col("_n") == 1, F.struct(DATE, SALES)))).alias("_obs"),
     )
     kept = per_series.filter(F.col("_max_n") <= 1).join(names, "series")
-    axis_col = F.array(*[F.lit(d) for d in axis]) if axis else F.array().cast("array<date>")
-    grid = kept.select("series", LABEL, "_obs", F.posexplode(axis_col).alias("_pos", DATE))
-    grid = grid.withColumn(SALES, F.try_element_at(F.col("_obs"), F.col(DATE)))
-    previous = F.lag(SALES).over(Window.partitionBy("series").orderBy("_pos"))
-    rows = grid.select(LABEL, DATE, SALES, percent_change(F.col(SALES), previous).alias("pct_change"))
+    steps = literal_rows(sales.sparkSession, f"_before date, {DATE} date", list(zip([None, *axis], axis)))
+    grid = kept.crossJoin(F.broadcast(steps))
+    value, previous = (F.try_element_at("_obs", F.col(date)) for date in (DATE, "_before"))
+    rows = grid.select(LABEL, DATE, value.alias(SALES), percent_change(value, previous).alias("pct_change"))
     return SeriesResult(rows, excluded_series(per_date, names))
 
 
