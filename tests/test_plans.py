@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from monthwise.operators import checks, extract, publish
 from monthwise.operators import series as S
 from monthwise.plans import analysis, extract_jobs, sheet_jobs, workbook_jobs
 
@@ -73,3 +74,35 @@ def test_heavy_aggregations_are_hash_based(spark, sf001):
     assert "HashAggregate(keys=[_groupingexpression" in plan or "HashAggregate(keys=[series" in plan
     per_date = [line for line in plan.splitlines() if "partial_count(sales" in line]
     assert per_date and all("HashAggregate" in line for line in per_date)
+
+
+@pytest.mark.parametrize("grouped", ["repeated keys", "delivered lines", "series dates"])
+def test_rows_are_brought_together_before_they_are_grouped(spark, sf001, grouped):
+    sales = analysis.sales_table(spark, sf001)
+    rows = {
+        "repeated keys": lambda: checks.duplicate_keys(sales, ["sales_date", "kind_of_business"]),
+        "delivered lines": lambda: extract.typed_lines(extract_jobs.extract_table(spark, sf001)),
+        "series dates": lambda: S.per_series_date(sales),
+    }[grouped]()
+    steps = re.findall(r"HashAggregate|Exchange", _plan(rows))
+    assert steps == ["HashAggregate", "HashAggregate", "Exchange"]
+
+
+def test_series_names_come_from_distinct_labels_without_sorting(spark, sf001):
+    assert not re.search(r"SortAggregate|Sort ", _plan(S.series_names(analysis.sales_table(spark, sf001))))
+
+
+def test_changes_of_every_series_need_no_sorted_window(spark, sf001):
+    assert "Window" not in _plan(_changes(spark, sf001))
+
+
+def test_revision_history_moves_lines_once(spark, sf001):
+    lines = spark.createDataFrame([], "source_file string, file_time timestamp, line_no bigint, sales_date date, "
+                                      "naics_code string, kind_of_business string, sales decimal(18,2)")
+    assert _plan(extract.revision_history(lines)).count("Exchange") <= 1
+
+
+def test_merge_sorts_neither_side(spark, sf001):
+    sales = analysis.sales_table(spark, sf001)
+    plan = _plan(publish.merge_by_key(sales, sales.select(*publish.LOAD_COLUMNS)))
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
