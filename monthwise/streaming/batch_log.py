@@ -37,6 +37,15 @@ class BatchLog:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def write_audit(self, audit: DataFrame, batch_id: int, attempt: str) -> DataFrame:
+        """Write a batch's audit once, and its rejected file versions as ``quarantine``.
+
+        Returns the audit as written. It has one row per file version of the batch, so joins may send it to
+        every task: a stream's plans don't adapt to its size, and would move all lines instead."""
+        written = self.spark.read.schema(audit.schema).parquet(self.write(audit, "audit", batch_id, attempt))
+        self.write(written.where("not accepted"), "quarantine", batch_id, attempt)
+        return F.broadcast(written)
+
     def commit(self, batch_id: int, attempt: str) -> None:
         marker = literal_rows(self.spark, "batch_id bigint, attempt string", [(batch_id, attempt)])
         marker.coalesce(1).write.mode("errorifexists").json(self.folder(_COMMITS, batch_id, attempt))

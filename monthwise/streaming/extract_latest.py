@@ -43,9 +43,8 @@ def merge_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
     # The batch is read twice (audit, then accepted rows); keep it cached for this batch only.
     typed = X.typed_lines(batch).persist()
     try:
-        audit = X.batch_audit(typed)
         attempt = log.new_attempt()
-        log.write(audit.filter(~F.col("accepted")), "quarantine", batch_id, attempt)
+        audit = log.write_audit(X.batch_audit(typed), batch_id, attempt)
         accepted = X.accepted_lines(typed, audit).select(*LATEST_COLUMNS)
         current = current_years(log, before=batch_id)
         touched = P.touched_years(accepted)
