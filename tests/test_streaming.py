@@ -132,3 +132,27 @@ def test_workbook_stream_appends_each_workbook_once(spark):
     ]
     batch = FileIngest(spark.createDataFrame([("in/a.xlsx", good)], "path string, content binary")).rows
     assert sorted(map(repr, [r for r in rows if r["workbook"] == "in/a.xlsx"])) == sorted(map(repr, batch.collect()))
+
+
+def test_years_of_a_series_share_one_state_entry(spark):
+    """Made-up figures of three years, two of which settle at the same time."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    for day, years in ((1, (2020, 2021, 2022)), (9, (2022,)), (60, (2023,)), (61, (2023,))):
+        time = dt.datetime(2024, 1, 1) + dt.timedelta(day)
+        rows = [(f"{day}.csv", time, y, str(y), "Jan", "44", "Bakeries", f"{day}.25") for y in years]
+        spark.createDataFrame(rows, extract_latest.EXTRACT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        keyed_latest.run(spark, f"{root}/landing", f"{root}/state")
+    assert spark.read.format("statestore").option("stateVarName", "latest").load(f"{root}/state/_state").count() == 1
+    settled = {(r["year"], str(r["sales"]), r["settled_at"].day) for r in keyed_latest.settled_years(spark, f"{root}/state").collect()}
+    assert settled == {(2020, "1.25", 30), (2021, "1.25", 30), (2022, "9.25", 7)}
+
+
+def test_a_batch_is_audited_once_and_joined_without_moving_its_lines(spark):
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="stream-"))
+    time = dt.datetime(2024, 1, 1)
+    audit = spark.createDataFrame([("a", time, 1, 0, True, None), ("b", time, 1, 0, False, "bad year")], extract_latest.QUARANTINE_SCHEMA)
+    written = log.write_audit(audit, 0, "first")
+    log.commit(0, "first")
+    assert written.count() == 2
+    assert "ResolvedHint (strategy=broadcast)" in written._jdf.queryExecution().analyzed().toString()
+    assert [r["source_file"] for r in log.read_all("quarantine", extract_latest.QUARANTINE_SCHEMA).collect()] == ["b"]
