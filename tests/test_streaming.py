@@ -147,6 +147,18 @@ def test_years_of_a_series_share_one_state_entry(spark):
     assert settled == {(2020, "1.25", 30), (2021, "1.25", 30), (2022, "9.25", 7)}
 
 
+def test_figures_of_a_series_reach_its_state_in_one_row(spark):
+    """Made-up figures of two years, one of them suppressed."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    months = [("2020", "Jan", "1.25"), ("2020", "Feb", "(S)"), ("2021", "Jan", "3.0")]
+    rows = [("a.csv", dt.datetime(2024, 1, 1), n, y, m, "44", "Bakeries", v) for n, (y, m, v) in enumerate(months, 2)]
+    spark.createDataFrame(rows, extract_latest.EXTRACT_SCHEMA).write.parquet(f"{root}/landing")
+    keyed_latest.run(spark, f"{root}/landing", f"{root}/state")
+    assert spark.read.parquet(f"{root}/state/accepted/*/*").count() == 1
+    found = {(str(r["sales_date"]), r["sales"] and str(r["sales"])) for r in keyed_latest.latest(spark, f"{root}/state").collect()}
+    assert found == {("2020-01-01", "1.25"), ("2020-02-01", None), ("2021-01-01", "3.00")}
+
+
 def test_a_batch_is_audited_once_and_joined_without_moving_its_lines(spark):
     log = BatchLog(spark, tempfile.mkdtemp(prefix="stream-"))
     time = dt.datetime(2024, 1, 1)
