@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.operators.level_model import follow_levels
+from monthwise.operators.ordering import bring_together
 from monthwise.operators.series import DATE, LABEL, SALES, SeriesResult, excluded_series, series_dates
 
 #: Figures that a series needs for an estimate.
@@ -27,10 +28,14 @@ TOGETHER = 256
 
 
 def gathered_series(per_date: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per series with one value per date: its name, ``dates``, and ``figures`` and the same ``amounts`` by date."""
+    """One row per series with one value per date: its name, ``dates``, and ``figures`` and the same ``amounts`` by date.
+
+    A series' dates lie in many files, so they are brought together before they are gathered; lists begun in
+    every file would be held and sorted there, only to be moved and joined.
+    """
     figure = F.when(F.col("_n") == 1, F.col(SALES))
     pairs = F.sort_array(F.collect_list(F.struct(DATE, figure.alias(SALES), figure.cast("double").alias("amount"))))
-    rows = per_date.groupBy("series").agg(F.max("_n").alias("_most"), pairs.alias("_pairs")).where("_most <= 1")
+    rows = bring_together(per_date, "series").groupBy("series").agg(F.max("_n").alias("_most"), pairs.alias("_pairs")).where("_most <= 1")
     fields = {"dates": DATE, "figures": SALES, "amounts": "amount"}
     return rows.join(names, "series").select(LABEL, *[F.col(f"_pairs.{field}").alias(name) for name, field in fields.items()])
 
